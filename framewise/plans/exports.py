@@ -37,3 +37,31 @@ def deduplicated_export(spark: SparkSession, data_dir: str, out_dir: str | None
     kept = duplicates.drop_duplicated(df, None, keep="none", order_by="row_no")
     kept.write.parquet(f"{out_dir}/rides")
     return spark.read.parquet(f"{out_dir}/rides")
+
+
+# Reference SQL (DuckDB, view ``rides``) for what each export reads back as.
+
+CONSTANT_FILLED_SQL = """
+SELECT row_no, ride_id, coalesce(driver_id, 0) AS driver_id,
+  coalesce(pickup_zone, 'MISSING') AS pickup_zone, coalesce(dropoff_zone, 'MISSING') AS dropoff_zone,
+  coalesce(vehicle_type, 'MISSING') AS vehicle_type, coalesce(payment_type, 'MISSING') AS payment_type,
+  pickup_at, dropoff_at, coalesce(passengers, 0) AS passengers,
+  CASE WHEN distance_km IS NULL OR isnan(distance_km) THEN 0 ELSE distance_km END AS distance_km,
+  CASE WHEN fare IS NULL OR isnan(fare) THEN 0 ELSE fare END AS fare,
+  CASE WHEN tip IS NULL OR isnan(tip) THEN 0 ELSE tip END AS tip,
+  CASE WHEN surcharge IS NULL OR isnan(surcharge) THEN 0 ELSE surcharge END AS surcharge,
+  CASE WHEN cancel_fee IS NULL OR isnan(cancel_fee) THEN 0 ELSE cancel_fee END AS cancel_fee,
+  CASE WHEN rating IS NULL OR isnan(rating) THEN 0 ELSE rating END AS rating,
+  is_shared, coalesce(notes, 'MISSING') AS notes
+FROM rides
+"""
+
+JSON_LINES_EXPORT_SQL = "SELECT * FROM rides"
+
+DEDUPLICATED_EXPORT_SQL = """
+SELECT * EXCLUDE (copies) FROM (
+  SELECT *, count(*) OVER (PARTITION BY ride_id, driver_id, pickup_zone, dropoff_zone, vehicle_type, payment_type,
+    pickup_at, dropoff_at, passengers, distance_km, fare, tip, surcharge, cancel_fee, rating, is_shared, notes) AS copies
+  FROM rides)
+WHERE copies = 1
+"""

@@ -105,3 +105,137 @@ def fill_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 def advised_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gap filled by its column's advised method."""
     return advice.impute_by_advice(readings(spark, data_dir))
+
+
+# Reference SQL (DuckDB, view ``readings``), used by the tests.  NaN is folded into NULL.
+
+TEMPERATURE_HISTOGRAM_SQL = """
+WITH p AS (SELECT temperature AS x FROM readings WHERE temperature IS NOT NULL AND NOT isnan(temperature)),
+s AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM p),
+k AS (
+  SELECT *,
+    CASE WHEN hi = lo THEN 1 ELSE greatest(1, ceil((hi - lo) / least(
+      greatest(2 * (q3 - q1) * pow(n, -1.0 / 3), (hi - lo) / (2 * sqrt(n))), (hi - lo) / (log2(n) + 1))))::BIGINT END AS k,
+    CASE WHEN hi = lo THEN lo - 0.5 ELSE lo END AS a,
+    CASE WHEN hi = lo THEN hi + 0.5 ELSE hi END AS b
+  FROM s WHERE n > 0),
+bins AS (SELECT unnest(range(0, k)) AS bin, a, b, k FROM k),
+edges AS (SELECT bin, a + bin * ((b - a) / k) AS bin_lo,
+            CASE WHEN bin + 1 >= k THEN b ELSE a + (bin + 1) * ((b - a) / k) END AS bin_hi, bin + 1 = k AS last FROM bins)
+SELECT bin::INTEGER AS bin, bin_lo, bin_hi,
+  (SELECT count(*) FROM p WHERE x >= bin_lo AND (x < bin_hi OR (last AND x <= bin_hi)))::BIGINT AS n
+FROM edges
+"""
+
+REPEATED_CONTENT_SQL = """
+SELECT row_no, first_row_no FROM (
+  SELECT row_no, min(row_no) OVER (PARTITION BY device_id, read_at, temperature, humidity, pressure, battery_pct,
+    status, firmware) AS first_row_no
+  FROM readings)
+WHERE row_no <> first_row_no
+"""
+
+DEVICE_TIME_DUPLICATE_SUMMARY_SQL = """
+WITH c AS (SELECT count(*) AS n FROM readings GROUP BY device_id, read_at)
+SELECT ['device_id', 'read_at'] AS columns_checked, sum(n - 1)::BIGINT AS total_duplicates,
+  count_if(n = 1)::BIGINT AS unique_rows,
+  round_even(100.0 * sum(n - 1) / (sum(n - 1) + count_if(n = 1)), 1) AS pct_duplicates
+FROM c
+"""
+
+MEDIAN_FILLED_SQL = """
+WITH p AS (
+  SELECT row_no, device_id, read_at,
+    CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS temperature,
+    CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS humidity,
+    CASE WHEN isnan(pressure) THEN NULL ELSE pressure END AS pressure,
+    battery_pct::DOUBLE AS battery_pct, status, firmware
+  FROM readings),
+s AS (SELECT median(temperature) AS t, median(humidity) AS h, median(pressure) AS pr, median(battery_pct) AS b FROM p)
+SELECT row_no, device_id, read_at, coalesce(temperature, t) AS temperature, coalesce(humidity, h) AS humidity,
+  coalesce(pressure, pr) AS pressure, coalesce(battery_pct, b) AS battery_pct, status, firmware
+FROM p, s
+"""
+
+CONSTANT_FILLED_SQL = """
+SELECT row_no, device_id, read_at,
+  CASE WHEN temperature IS NULL OR isnan(temperature) THEN 0 ELSE temperature END AS temperature,
+  CASE WHEN humidity IS NULL OR isnan(humidity) THEN 0 ELSE humidity END AS humidity,
+  CASE WHEN pressure IS NULL OR isnan(pressure) THEN 0 ELSE pressure END AS pressure,
+  coalesce(battery_pct, 0) AS battery_pct, coalesce(status, 'MISSING') AS status,
+  coalesce(firmware, 'MISSING') AS firmware
+FROM readings
+"""
+
+_FOLDED_READINGS = """
+  SELECT row_no, device_id, read_at,
+    CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS temperature,
+    CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS humidity,
+    CASE WHEN isnan(pressure) THEN NULL ELSE pressure END AS pressure,
+    battery_pct, status, firmware
+  FROM readings
+"""
+
+FORWARD_FILLED_SQL = f"""
+WITH p AS ({_FOLDED_READINGS})
+SELECT row_no, last_value(device_id IGNORE NULLS) OVER w AS device_id, last_value(read_at IGNORE NULLS) OVER w AS read_at,
+  last_value(temperature IGNORE NULLS) OVER w AS temperature, last_value(humidity IGNORE NULLS) OVER w AS humidity,
+  last_value(pressure IGNORE NULLS) OVER w AS pressure, last_value(battery_pct IGNORE NULLS) OVER w AS battery_pct,
+  last_value(status IGNORE NULLS) OVER w AS status, last_value(firmware IGNORE NULLS) OVER w AS firmware
+FROM p WINDOW w AS (ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+BACKWARD_FILLED_SQL = f"""
+WITH p AS ({_FOLDED_READINGS})
+SELECT row_no, first_value(device_id IGNORE NULLS) OVER w AS device_id, first_value(read_at IGNORE NULLS) OVER w AS read_at,
+  first_value(temperature IGNORE NULLS) OVER w AS temperature, first_value(humidity IGNORE NULLS) OVER w AS humidity,
+  first_value(pressure IGNORE NULLS) OVER w AS pressure, first_value(battery_pct IGNORE NULLS) OVER w AS battery_pct,
+  first_value(status IGNORE NULLS) OVER w AS status, first_value(firmware IGNORE NULLS) OVER w AS firmware
+FROM p WINDOW w AS (ORDER BY row_no ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+"""
+
+PRESSURE_OUTLIERS_SQL = """
+WITH p AS (SELECT row_no, CASE WHEN isnan(pressure) THEN NULL ELSE pressure END AS x FROM readings),
+s AS (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM p)
+SELECT row_no, x AS value, 'iqr' AS method FROM p, s
+WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)
+"""
+
+MINMAX_SCALED_SQL = """
+WITH p AS (
+  SELECT row_no, CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS temperature,
+    CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS humidity,
+    CASE WHEN isnan(pressure) THEN NULL ELSE pressure END AS pressure
+  FROM readings),
+s AS (SELECT min(temperature) AS a1, max(temperature) AS b1, min(humidity) AS a2, max(humidity) AS b2,
+        min(pressure) AS a3, max(pressure) AS b3 FROM p)
+SELECT row_no, CASE WHEN b1 > a1 THEN (temperature - a1) / (b1 - a1) END AS temperature,
+  CASE WHEN b2 > a2 THEN (humidity - a2) / (b2 - a2) END AS humidity,
+  CASE WHEN b3 > a3 THEN (pressure - a3) / (b3 - a3) END AS pressure
+FROM p, s
+"""
+
+MISSING_VALUES_SQL = """
+WITH m AS (
+  SELECT count(*) AS n_rows, count_if(row_no IS NULL) AS row_no, count_if(device_id IS NULL) AS device_id,
+    count_if(read_at IS NULL) AS read_at, count_if(temperature IS NULL OR isnan(temperature)) AS temperature,
+    count_if(humidity IS NULL OR isnan(humidity)) AS humidity, count_if(pressure IS NULL OR isnan(pressure)) AS pressure,
+    count_if(battery_pct IS NULL) AS battery_pct, count_if(status IS NULL) AS status,
+    count_if(firmware IS NULL) AS firmware
+  FROM readings)
+SELECT column_name, n_missing::BIGINT AS n_missing, round_even(100.0 * n_missing / n_rows, 2) AS pct_missing
+FROM (UNPIVOT m ON COLUMNS(* EXCLUDE (n_rows)) INTO NAME column_name VALUE n_missing)
+"""
+
+NUMERIC_SUMMARY_SQL = """
+WITH v AS (
+  SELECT 'row_no' AS column_name, row_no::DOUBLE AS x FROM readings UNION ALL
+  SELECT 'device_id', device_id::DOUBLE FROM readings UNION ALL
+  SELECT 'temperature', CASE WHEN isnan(temperature) THEN NULL ELSE temperature END FROM readings UNION ALL
+  SELECT 'humidity', CASE WHEN isnan(humidity) THEN NULL ELSE humidity END FROM readings UNION ALL
+  SELECT 'pressure', CASE WHEN isnan(pressure) THEN NULL ELSE pressure END FROM readings UNION ALL
+  SELECT 'battery_pct', battery_pct::DOUBLE FROM readings)
+SELECT column_name, round_even(avg(x), 2) AS mean, round_even(median(x), 2) AS median,
+  round_even(stddev_samp(x), 2) AS std
+FROM v GROUP BY column_name
+"""

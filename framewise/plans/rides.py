@@ -172,3 +172,223 @@ def fare_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def busiest_pickup_zones_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest pickup zones with estimated trip counts."""
     return busiest_values(rides(spark, data_dir), "pickup_zone", k=5)
+
+
+# Reference SQL (DuckDB, over the table registered as the view ``rides``), used by
+# the tests to check the jobs above on real data.  NaN is folded into NULL first.
+
+NUMERIC_VIEW_SQL = """
+SELECT row_no, ride_id, driver_id, passengers, distance_km, fare, tip, surcharge, cancel_fee, rating
+FROM rides
+"""
+
+COLUMNS_WITH_GAPS_SQL = """
+WITH m AS (
+  SELECT count(*) AS n_rows,
+    count_if(row_no IS NULL) AS row_no, count_if(ride_id IS NULL) AS ride_id,
+    count_if(driver_id IS NULL) AS driver_id, count_if(pickup_zone IS NULL) AS pickup_zone,
+    count_if(dropoff_zone IS NULL) AS dropoff_zone, count_if(vehicle_type IS NULL) AS vehicle_type,
+    count_if(payment_type IS NULL) AS payment_type, count_if(pickup_at IS NULL) AS pickup_at,
+    count_if(dropoff_at IS NULL) AS dropoff_at, count_if(passengers IS NULL) AS passengers,
+    count_if(distance_km IS NULL OR isnan(distance_km)) AS distance_km,
+    count_if(fare IS NULL OR isnan(fare)) AS fare, count_if(tip IS NULL OR isnan(tip)) AS tip,
+    count_if(surcharge IS NULL OR isnan(surcharge)) AS surcharge,
+    count_if(cancel_fee IS NULL OR isnan(cancel_fee)) AS cancel_fee,
+    count_if(rating IS NULL OR isnan(rating)) AS rating,
+    count_if(is_shared IS NULL) AS is_shared, count_if(notes IS NULL) AS notes
+  FROM rides)
+SELECT column_name, n_missing::BIGINT AS n_missing, round_even(100.0 * n_missing / n_rows, 2) AS pct_missing
+FROM (UNPIVOT m ON COLUMNS(* EXCLUDE (n_rows)) INTO NAME column_name VALUE n_missing)
+WHERE n_missing > 0
+"""
+
+TEXT_PROFILE_SQL = """
+WITH v AS (
+  SELECT 'pickup_zone' AS column_name, pickup_zone AS value FROM rides UNION ALL
+  SELECT 'dropoff_zone', dropoff_zone FROM rides UNION ALL
+  SELECT 'vehicle_type', vehicle_type FROM rides UNION ALL
+  SELECT 'payment_type', payment_type FROM rides UNION ALL
+  SELECT 'notes', notes FROM rides),
+f AS (SELECT column_name, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rk FROM f),
+c AS (SELECT * FROM (VALUES ('pickup_zone'), ('dropoff_zone'), ('vehicle_type'), ('payment_type'), ('notes')) t(column_name))
+SELECT c.column_name, coalesce(u.n_unique, 0)::BIGINT AS n_unique, t.value AS top
+FROM c
+LEFT JOIN (SELECT column_name, count(*) AS n_unique FROM f GROUP BY column_name) u USING (column_name)
+LEFT JOIN (SELECT column_name, value FROM r WHERE rk = 1) t USING (column_name)
+"""
+
+NUMERIC_DESCRIPTION_SQL = """
+WITH v AS (
+  SELECT 'row_no' AS column_name, row_no::DOUBLE AS x FROM rides UNION ALL
+  SELECT 'ride_id', ride_id::DOUBLE FROM rides UNION ALL
+  SELECT 'driver_id', driver_id::DOUBLE FROM rides UNION ALL
+  SELECT 'passengers', passengers::DOUBLE FROM rides UNION ALL
+  SELECT 'distance_km', CASE WHEN isnan(distance_km) THEN NULL ELSE distance_km END FROM rides UNION ALL
+  SELECT 'fare', CASE WHEN isnan(fare) THEN NULL ELSE fare END FROM rides UNION ALL
+  SELECT 'tip', CASE WHEN isnan(tip) THEN NULL ELSE tip END FROM rides UNION ALL
+  SELECT 'surcharge', CASE WHEN isnan(surcharge) THEN NULL ELSE surcharge END FROM rides UNION ALL
+  SELECT 'cancel_fee', CASE WHEN isnan(cancel_fee) THEN NULL ELSE cancel_fee END FROM rides UNION ALL
+  SELECT 'rating', CASE WHEN isnan(rating) THEN NULL ELSE rating END FROM rides)
+SELECT column_name, count(x)::BIGINT AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+  quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max
+FROM v GROUP BY column_name
+"""
+
+PAYMENT_SHARES_SQL = """
+SELECT payment_type AS value, count(*)::BIGINT AS n,
+  round_even(100.0 * count(*) / sum(count(*)) OVER (), 1) AS pct
+FROM rides WHERE payment_type IS NOT NULL GROUP BY payment_type
+"""
+
+MEASURE_CORRELATIONS_SQL = """
+WITH p AS (
+  SELECT row_no, passengers::DOUBLE AS passengers,
+    CASE WHEN isnan(distance_km) THEN NULL ELSE distance_km END AS distance_km,
+    CASE WHEN isnan(fare) THEN NULL ELSE fare END AS fare,
+    CASE WHEN isnan(tip) THEN NULL ELSE tip END AS tip,
+    CASE WHEN isnan(surcharge) THEN NULL ELSE surcharge END AS surcharge,
+    CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating
+  FROM rides),
+l AS (UNPIVOT p ON passengers, distance_km, fare, tip, surcharge, rating INTO NAME col VALUE v),
+names AS (SELECT * FROM (VALUES ('passengers'), ('distance_km'), ('fare'), ('tip'), ('surcharge'), ('rating')) t(col)),
+pairs AS (
+  SELECT a.col AS column_x, b.col AS column_y, count(*) AS n, regr_sxx(b.v, a.v) AS sxx,
+    regr_syy(b.v, a.v) AS syy, corr(a.v, b.v) AS r
+  FROM l a JOIN l b USING (row_no) GROUP BY ALL)
+SELECT x.col AS column_x, y.col AS column_y, coalesce(p.n, 0)::BIGINT AS n,
+  CASE WHEN p.n >= 2 AND p.sxx > 0 AND p.syy > 0
+       THEN CASE WHEN x.col = y.col THEN 1.0 ELSE greatest(-1.0, least(1.0, p.r)) END END AS r
+FROM names x CROSS JOIN names y
+LEFT JOIN pairs p ON p.column_x = x.col AND p.column_y = y.col
+"""
+
+REPEATED_TRIPS_SQL = """
+SELECT row_no, ride_id
+FROM (SELECT row_no, ride_id, min(row_no) OVER (PARTITION BY ride_id) AS first_row FROM rides)
+WHERE row_no <> first_row
+"""
+
+SHARED_VALUES_SQL = """
+WITH v AS (
+  SELECT 'ride_id' AS column_name, ride_id::VARCHAR AS value FROM rides UNION ALL
+  SELECT 'driver_id', driver_id::VARCHAR FROM rides UNION ALL
+  SELECT 'pickup_zone', pickup_zone FROM rides UNION ALL
+  SELECT 'notes', notes FROM rides),
+c AS (SELECT column_name, value, count(*) AS n FROM v GROUP BY ALL)
+SELECT column_name, sum(CASE WHEN n > 1 THEN n ELSE 0 END)::BIGINT AS n_duplicated
+FROM c GROUP BY column_name
+"""
+
+FIRST_ROWS_SQL = "SELECT * FROM rides ORDER BY row_no LIMIT 5"
+
+DISTANCE_OUTLIERS_SQL = """
+WITH p AS (SELECT row_no, CASE WHEN isnan(distance_km) THEN NULL ELSE distance_km END AS x FROM rides),
+s AS (SELECT avg(x) AS m, stddev_samp(x) AS sd FROM p)
+SELECT row_no, x AS value, 'zscore' AS method FROM p, s WHERE sd > 0 AND abs((x - m) / sd) > 3
+"""
+
+DISTANCE_OUTLIER_FLAGS_SQL = """
+WITH p AS (
+  SELECT row_no, CASE WHEN isnan(distance_km) THEN NULL ELSE distance_km END AS x,
+    CASE WHEN isnan(fare) THEN NULL ELSE fare END AS y
+  FROM rides),
+s AS (SELECT avg(x) AS m, stddev_samp(x) AS sd FROM p)
+SELECT row_no, x AS value, y, coalesce(sd > 0 AND abs((x - m) / sd) > 3, false) AS is_outlier FROM p, s
+"""
+
+MEASURE_OUTLIER_SUMMARY_SQL = """
+WITH v AS (
+  SELECT 'distance_km' AS column_name, CASE WHEN isnan(distance_km) THEN NULL ELSE distance_km END AS x FROM rides UNION ALL
+  SELECT 'fare', CASE WHEN isnan(fare) THEN NULL ELSE fare END FROM rides UNION ALL
+  SELECT 'tip', CASE WHEN isnan(tip) THEN NULL ELSE tip END FROM rides),
+s AS (SELECT column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3, avg(x) AS m,
+        stddev_samp(x) AS sd FROM v GROUP BY column_name),
+b AS (
+  SELECT column_name, 'iqr' AS method, q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound,
+    true AS usable FROM s
+  UNION ALL
+  SELECT column_name, 'zscore', m - 3 * sd, m + 3 * sd, coalesce(sd, 0) > 0 FROM s)
+SELECT b.column_name, b.method, b.lower_bound, b.upper_bound,
+  (SELECT count(*) FROM v WHERE v.column_name = b.column_name AND b.usable
+     AND (v.x < b.lower_bound OR v.x > b.upper_bound))::BIGINT AS n_outliers
+FROM b
+"""
+
+MONEY_DISTANCE_ZSCORES_SQL = """
+WITH p AS (
+  SELECT row_no,
+    CASE WHEN isnan(distance_km) THEN NULL ELSE distance_km END AS distance_km,
+    CASE WHEN isnan(fare) THEN NULL ELSE fare END AS fare,
+    CASE WHEN isnan(tip) THEN NULL ELSE tip END AS tip,
+    CASE WHEN isnan(surcharge) THEN NULL ELSE surcharge END AS surcharge
+  FROM rides),
+s AS (
+  SELECT avg(distance_km) AS a1, stddev_samp(distance_km) AS b1, avg(fare) AS a2, stddev_samp(fare) AS b2,
+    avg(tip) AS a3, stddev_samp(tip) AS b3, avg(surcharge) AS a4, stddev_samp(surcharge) AS b4
+  FROM p)
+SELECT row_no,
+  CASE WHEN b1 > 0 THEN (distance_km - a1) / b1 END AS distance_km,
+  CASE WHEN b2 > 0 THEN (fare - a2) / b2 END AS fare,
+  CASE WHEN b3 > 0 THEN (tip - a3) / b3 END AS tip,
+  CASE WHEN b4 > 0 THEN (surcharge - a4) / b4 END AS surcharge
+FROM p, s
+"""
+
+MEASURE_BOXES_SQL = """
+WITH v AS (
+  SELECT 'distance_km' AS column_name, CASE WHEN isnan(distance_km) THEN NULL ELSE distance_km END AS x FROM rides UNION ALL
+  SELECT 'fare', CASE WHEN isnan(fare) THEN NULL ELSE fare END FROM rides UNION ALL
+  SELECT 'tip', CASE WHEN isnan(tip) THEN NULL ELSE tip END FROM rides),
+p AS (SELECT * FROM v WHERE x IS NOT NULL),
+s AS (SELECT column_name, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+        quantile_cont(x, 0.75) AS q3 FROM p GROUP BY column_name),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM s)
+SELECT f.column_name, f.n::BIGINT AS n, least(f.q1, min(CASE WHEN x >= lf THEN x END)) AS whisker_lo, f.q1, f.median, f.q3,
+  greatest(f.q3, max(CASE WHEN x <= uf THEN x END)) AS whisker_hi, count_if(x < lf OR x > uf)::BIGINT AS n_fliers
+FROM f JOIN p USING (column_name)
+GROUP BY f.column_name, f.n, f.q1, f.median, f.q3
+"""
+
+FARE_BOXES_BY_ZONE_SQL = """
+WITH p AS (SELECT pickup_zone, fare AS x FROM rides WHERE pickup_zone IS NOT NULL AND fare IS NOT NULL AND NOT isnan(fare)),
+s AS (SELECT pickup_zone, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+        quantile_cont(x, 0.75) AS q3 FROM p GROUP BY pickup_zone),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM s)
+SELECT f.pickup_zone, f.n::BIGINT AS n, least(f.q1, min(CASE WHEN x >= lf THEN x END)) AS whisker_lo, f.q1, f.median, f.q3,
+  greatest(f.q3, max(CASE WHEN x <= uf THEN x END)) AS whisker_hi, count_if(x < lf OR x > uf)::BIGINT AS n_fliers
+FROM f JOIN p USING (pickup_zone)
+GROUP BY f.pickup_zone, f.n, f.q1, f.median, f.q3
+"""
+
+DISTANCE_FARE_POINTS_SQL = """
+SELECT row_no, distance_km AS x, fare AS y, vehicle_type AS hue FROM rides
+WHERE distance_km IS NOT NULL AND NOT isnan(distance_km) AND fare IS NOT NULL AND NOT isnan(fare)
+  AND vehicle_type IS NOT NULL
+"""
+
+FARE_BY_VEHICLE_BARS_SQL = """
+WITH k AS (SELECT vehicle_type AS x, fare AS y, row_no FROM rides
+           WHERE vehicle_type IS NOT NULL AND fare IS NOT NULL AND NOT isnan(fare)),
+g AS (SELECT x, count(*) AS n, avg(y) AS mean, min(row_no) AS first_row FROM k GROUP BY x)
+SELECT (row_number() OVER (ORDER BY first_row) - 1)::INTEGER AS position, x, n::BIGINT AS n, mean FROM g
+"""
+
+DISTANCE_FARE_CHART_CONTEXT_SQL = """
+WITH p AS (SELECT CASE WHEN isnan(distance_km) THEN NULL ELSE distance_km END AS d,
+                  CASE WHEN isnan(fare) THEN NULL ELSE fare END AS f FROM rides),
+r AS (SELECT CASE WHEN regr_count(f, d) >= 2 AND regr_sxx(f, d) > 0 AND regr_syy(f, d) > 0
+                  THEN greatest(-1.0, least(1.0, corr(d, f))) END AS r FROM p)
+SELECT 'distance_km' AS column_name, 'double' AS dtype, avg(d) AS mean, median(d) AS median, stddev_samp(d) AS std,
+  count(DISTINCT d)::BIGINT AS n_unique, count_if(d IS NULL)::BIGINT AS n_missing, (SELECT r FROM r) AS r FROM p
+UNION ALL
+SELECT 'fare', 'double', avg(f), median(f), stddev_samp(f), count(DISTINCT f)::BIGINT, count_if(f IS NULL)::BIGINT,
+  (SELECT r FROM r) FROM p
+"""
+
+FARE_OUTLIER_ANALYSIS_SQL = """
+WITH p AS (SELECT row_no, CASE WHEN isnan(fare) THEN NULL ELSE fare END AS x FROM rides),
+s AS (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM p)
+SELECT row_no, x AS value, 'iqr' AS method FROM p, s
+WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)
+"""

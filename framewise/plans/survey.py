@@ -120,3 +120,161 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     df = responses(spark, data_dir)
     path = write_csv(df, f"{out_dir}/responses")
     return read_csv_export(spark, path, df.schema)
+
+
+# Reference SQL (DuckDB, view ``responses``), used by the tests.  NaN is folded into NULL.
+
+SATISFACTION_BY_AGE_SQL = """
+SELECT age AS x, count(*)::BIGINT AS n, avg(satisfaction) AS mean FROM responses
+WHERE age IS NOT NULL AND satisfaction IS NOT NULL GROUP BY age
+"""
+
+INCOME_BY_HOUSEHOLD_PER_PLAN_SQL = """
+SELECT plan AS hue, household_size AS x, count(*)::BIGINT AS n, avg(income) AS mean FROM responses
+WHERE plan IS NOT NULL AND household_size IS NOT NULL AND income IS NOT NULL AND NOT isnan(income)
+GROUP BY ALL
+"""
+
+SATISFACTION_BARS_SQL = """
+WITH k AS (SELECT channel AS x, plan AS hue, satisfaction AS y, row_no FROM responses
+           WHERE channel IS NOT NULL AND plan IS NOT NULL AND satisfaction IS NOT NULL),
+pos AS (SELECT x, (row_number() OVER (ORDER BY min(row_no)) - 1)::INTEGER AS position FROM k GROUP BY x)
+SELECT position, x, hue, count(*)::BIGINT AS n, avg(y) AS mean FROM k JOIN pos USING (x) GROUP BY ALL
+"""
+
+SATISFACTION_NORMAL_CI_SQL = """
+SELECT channel AS x, count(*)::BIGINT AS n, avg(satisfaction) AS mean,
+  CASE WHEN count(*) >= 2 THEN avg(satisfaction) - 1.959963984540054 * stddev_samp(satisfaction) / sqrt(count(*)) END AS ci_lo,
+  CASE WHEN count(*) >= 2 THEN avg(satisfaction) + 1.959963984540054 * stddev_samp(satisfaction) / sqrt(count(*)) END AS ci_hi
+FROM responses WHERE channel IS NOT NULL AND satisfaction IS NOT NULL GROUP BY channel
+"""
+
+INCOME_DENSITY_SQL = """
+WITH k AS (SELECT plan AS x, income AS y FROM responses WHERE plan IS NOT NULL AND income IS NOT NULL AND NOT isnan(income)),
+s AS (SELECT x, count(*) AS n, stddev_samp(y) AS sd, min(y) AS lo, max(y) AS hi FROM k GROUP BY x
+      HAVING count(*) >= 2 AND stddev_samp(y) > 0),
+h AS (SELECT *, sd * pow(n, -0.2) AS h FROM s),
+g AS (SELECT x, n, h, unnest(range(0, 100)) AS grid_index, lo - 2 * h AS g0, ((hi + 2 * h) - (lo - 2 * h)) / 99 AS step FROM h)
+SELECT g.x, g.grid_index::INTEGER AS grid_index, g.g0 + g.grid_index * g.step AS y,
+  sum(exp(-0.5 * pow((g.g0 + g.grid_index * g.step - k.y) / g.h, 2))) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM g JOIN k USING (x) GROUP BY g.x, g.grid_index, g.g0, g.step, g.n, g.h
+"""
+
+SINGLE_SUBMISSIONS_SQL = """
+SELECT * EXCLUDE (copies) FROM (SELECT *, count(*) OVER (PARTITION BY respondent_id) AS copies FROM responses)
+WHERE copies = 1
+"""
+
+FIRST_SUBMISSIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY respondent_id ORDER BY row_no) AS rn FROM responses)
+WHERE rn = 1
+"""
+
+WITH_INCOME_SQL = "SELECT * FROM responses WHERE income IS NOT NULL AND NOT isnan(income)"
+
+MEAN_FILLED_SQL = """
+WITH p AS (
+  SELECT * REPLACE (age::DOUBLE AS age, CASE WHEN isnan(income) THEN NULL ELSE income END AS income,
+    household_size::DOUBLE AS household_size, satisfaction::DOUBLE AS satisfaction)
+  FROM responses),
+s AS (SELECT avg(age) AS a, avg(income) AS i, avg(household_size) AS h, avg(satisfaction) AS sa FROM p)
+SELECT row_no, respondent_id, submitted_at, country, coalesce(age, a) AS age, coalesce(income, i) AS income,
+  coalesce(household_size, h) AS household_size, coalesce(satisfaction, sa) AS satisfaction, channel, plan,
+  would_recommend, comment
+FROM p, s
+"""
+
+MODE_FILLED_SQL = """
+WITH m AS (
+  SELECT
+    (SELECT country FROM responses WHERE country IS NOT NULL GROUP BY country ORDER BY count(*) DESC, country LIMIT 1) AS mc,
+    (SELECT channel FROM responses WHERE channel IS NOT NULL GROUP BY channel ORDER BY count(*) DESC, channel LIMIT 1) AS mch,
+    (SELECT age FROM responses WHERE age IS NOT NULL GROUP BY age ORDER BY count(*) DESC, age LIMIT 1) AS ma,
+    (SELECT satisfaction FROM responses WHERE satisfaction IS NOT NULL GROUP BY satisfaction
+       ORDER BY count(*) DESC, satisfaction LIMIT 1) AS ms)
+SELECT row_no, respondent_id, submitted_at, coalesce(country, mc) AS country, coalesce(age, ma) AS age, income,
+  household_size, coalesce(satisfaction, ms) AS satisfaction, coalesce(channel, mch) AS channel, plan,
+  would_recommend, comment
+FROM responses, m
+"""
+
+TOP_VALUES_SQL = """
+WITH v AS (
+  SELECT 'country' AS column_name, country AS value FROM responses UNION ALL
+  SELECT 'channel', channel FROM responses UNION ALL
+  SELECT 'plan', plan FROM responses UNION ALL
+  SELECT 'would_recommend', CAST(would_recommend AS VARCHAR) FROM responses UNION ALL
+  SELECT 'comment', comment FROM responses),
+f AS (SELECT column_name, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rank FROM f)
+SELECT column_name, rank::INTEGER AS rank, value, n::BIGINT AS n FROM r WHERE rank <= 5
+"""
+
+ZSCORES_SQL = """
+WITH p AS (
+  SELECT row_no, age::DOUBLE AS age, CASE WHEN isnan(income) THEN NULL ELSE income END AS income,
+    household_size::DOUBLE AS household_size, satisfaction::DOUBLE AS satisfaction
+  FROM responses),
+s AS (SELECT avg(age) AS a1, stddev_samp(age) AS b1, avg(income) AS a2, stddev_samp(income) AS b2,
+        avg(household_size) AS a3, stddev_samp(household_size) AS b3, avg(satisfaction) AS a4,
+        stddev_samp(satisfaction) AS b4 FROM p)
+SELECT row_no, CASE WHEN b1 > 0 THEN (age - a1) / b1 END AS age, CASE WHEN b2 > 0 THEN (income - a2) / b2 END AS income,
+  CASE WHEN b3 > 0 THEN (household_size - a3) / b3 END AS household_size,
+  CASE WHEN b4 > 0 THEN (satisfaction - a4) / b4 END AS satisfaction
+FROM p, s
+"""
+
+INCOME_OUTLIER_FLAGS_SQL = """
+WITH p AS (SELECT row_no, CASE WHEN isnan(income) THEN NULL ELSE income END AS x FROM responses),
+s AS (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM p)
+SELECT row_no, x AS value, coalesce(x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1), false) AS is_outlier
+FROM p, s
+"""
+
+ROBUST_SCALED_SQL = """
+WITH p AS (SELECT row_no, age::DOUBLE AS age, CASE WHEN isnan(income) THEN NULL ELSE income END AS income FROM responses),
+s AS (SELECT median(age) AS ma, quantile_cont(age, 0.75) - quantile_cont(age, 0.25) AS ia,
+        median(income) AS mi, quantile_cont(income, 0.75) - quantile_cont(income, 0.25) AS ii FROM p)
+SELECT row_no, CASE WHEN ia <> 0 THEN (age - ma) / ia END AS age, CASE WHEN ii <> 0 THEN (income - mi) / ii END AS income
+FROM p, s
+"""
+
+TEXT_DESCRIPTION_SQL = """
+WITH v AS (
+  SELECT 'country' AS column_name, country AS value FROM responses UNION ALL
+  SELECT 'channel', channel FROM responses UNION ALL
+  SELECT 'plan', plan FROM responses UNION ALL
+  SELECT 'comment', comment FROM responses),
+f AS (SELECT column_name, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rk FROM f),
+c AS (SELECT * FROM (VALUES ('country'), ('channel'), ('plan'), ('comment')) t(column_name))
+SELECT c.column_name, coalesce(u.n, 0)::BIGINT AS n, coalesce(u.n_unique, 0)::BIGINT AS n_unique, t.value AS top,
+  t.n::BIGINT AS freq
+FROM c
+LEFT JOIN (SELECT column_name, sum(n) AS n, count(*) AS n_unique FROM f GROUP BY column_name) u USING (column_name)
+LEFT JOIN (SELECT column_name, value, n FROM r WHERE rk = 1) t USING (column_name)
+"""
+
+CHOSEN_COLUMN_PROFILE_SQL = """
+WITH p AS (SELECT country, age, CASE WHEN isnan(income) THEN NULL ELSE income END AS income, would_recommend,
+             submitted_at FROM responses)
+SELECT 'country' AS column_name, 'string' AS dtype, NULL::DOUBLE AS mean, NULL::DOUBLE AS median, NULL::DOUBLE AS std,
+  count(DISTINCT country)::BIGINT AS n_unique, count_if(country IS NULL)::BIGINT AS n_missing FROM p
+UNION ALL SELECT 'age', 'int', avg(age), median(age), stddev_samp(age), count(DISTINCT age), count_if(age IS NULL) FROM p
+UNION ALL SELECT 'income', 'double', avg(income), median(income), stddev_samp(income), count(DISTINCT income),
+  count_if(income IS NULL) FROM p
+UNION ALL SELECT 'would_recommend', 'boolean', NULL, NULL, NULL, count(DISTINCT would_recommend),
+  count_if(would_recommend IS NULL) FROM p
+UNION ALL SELECT 'submitted_at', 'timestamp_ntz', NULL, NULL, NULL, count(DISTINCT submitted_at),
+  count_if(submitted_at IS NULL) FROM p
+"""
+
+AGE_INCOME_CORRELATION_SQL = """
+WITH p AS (SELECT age::DOUBLE AS a, CASE WHEN isnan(income) THEN NULL ELSE income END AS i FROM responses)
+SELECT regr_count(i, a)::BIGINT AS n,
+  CASE WHEN regr_count(i, a) >= 2 AND regr_sxx(i, a) > 0 AND regr_syy(i, a) > 0
+       THEN greatest(-1.0, least(1.0, corr(a, i))) END AS r
+FROM p
+"""
+
+CSV_EXPORT_SQL = "SELECT * FROM responses"
