@@ -76,7 +76,7 @@ def histogram_by(
     qs = fn(long, keys, value, [("q1", 0.25), ("q3", 0.75)], accuracy)
     mm = long.groupBy(*keys).agg(F.min(col(value)).alias("min"), F.max(col(value)).alias("max"))
     stats = bin_layout(null_safe_join(qs, mm, keys) if keys else qs.crossJoin(mm))
-    layout = stats.select(*keys, "_k", "_lo", "_hi")
+    layout = stats.where(F.col("n") > 0).select(*keys, "_k", "_lo", "_hi")
     joined = null_safe_join(long.select(*keys, col(value).alias("_x")), layout, keys)
     counts = joined.groupBy(*keys, _bin_index(F.col("_x")).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     bins = layout.select(*keys, "_k", "_lo", "_hi", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_k") - 1)).alias("bin"))

@@ -150,18 +150,18 @@ def _order_fill(
         keynum.alias("_key"),
     )
 
-    if forward:
-        frame = Window.partitionBy("_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        within = {c: F.last(col(c), ignorenulls=True).over(frame) for c in columns}
-        edge = {c: F.max_by(col(c), F.when(col(c).isNotNull(), F.col("_key"))) for c in columns}
-        carry_frame = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        carry_of = lambda c: F.last(F.col(c), ignorenulls=True).over(carry_frame)
-    else:
-        frame = Window.partitionBy("_bucket").orderBy("_key").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-        within = {c: F.first(col(c), ignorenulls=True).over(frame) for c in columns}
-        edge = {c: F.min_by(col(c), F.when(col(c).isNotNull(), F.col("_key"))) for c in columns}
-        carry_frame = Window.orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
-        carry_of = lambda c: F.first(F.col(c), ignorenulls=True).over(carry_frame)
+    # Both directions use a running frame (unbounded preceding to current row),
+    # which Spark evaluates in one pass; a backward fill runs it over the
+    # descending order.  A frame reaching to "unbounded following" would be
+    # re-evaluated for every row.
+    order = F.col("_key").asc() if forward else F.col("_key").desc()
+    frame = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = {c: F.last(col(c), ignorenulls=True).over(frame) for c in columns}
+    pick = F.max_by if forward else F.min_by
+    edge = {c: pick(col(c), F.when(col(c).isNotNull(), F.col("_key"))) for c in columns}
+    bucket_order = F.col("_bucket").asc() if forward else F.col("_bucket").desc()
+    carry_frame = Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    carry_of = lambda c: F.last(F.col(c), ignorenulls=True).over(carry_frame)
 
     # One row per bucket: its last (first) present value of each column, then
     # the nearest present value from strictly earlier (later) buckets.
