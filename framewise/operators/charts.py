@@ -9,14 +9,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from framewise.functions.columns import NUMERIC, col, dtype_of, is_missing, kind_of, present, present_double, require_columns, require_numeric
 from framewise.functions.quantiles import approx_quantiles, exact_quantiles, null_safe_join, unpivot_present
+from framewise.functions.resampling import bootstrap_partials
 
 Z95 = 1.959963984540054
 
@@ -214,82 +213,32 @@ def mean_normal_ci(df: DataFrame, x: str, y: str, z: float = Z95) -> DataFrame:
     ).orderBy("x")
 
 
-_MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
-
-
-def _mix64(z: np.ndarray) -> np.ndarray:
-    """splitmix64 finalizer: a fast, well-mixed 64-bit hash."""
-    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return z ^ (z >> np.uint64(31))
-
-
-# Poisson(1) cumulative probabilities, used to invert a uniform draw.
-_POISSON1_CDF = np.cumsum([math.exp(-1.0) / math.factorial(k) for k in range(20)])
-
-
-def _poisson_weights(row_ids: np.ndarray, replicates: int, seed: int) -> np.ndarray:
-    """Deterministic Poisson(1) weights, shape (rows, replicates), from (seed, row, b)."""
-    with np.errstate(over="ignore"):
-        base = _mix64(row_ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed))
-        b = np.arange(replicates, dtype=np.uint64)
-        h = _mix64(base[:, None] ^ (b[None, :] * np.uint64(0xD1B54A32D192ED03) + np.uint64(1)))
-    u = (h >> np.uint64(11)).astype(np.float64) / float(1 << 53)
-    return np.searchsorted(_POISSON1_CDF, u, side="right").astype(np.float64)
-
-
-def _bootstrap_partials(replicates: int, seed: int, chunk: int = 2048):
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for start in range(0, len(pdf), chunk):
-                part = pdf.iloc[start : start + chunk]
-                codes, uniques = pd.factorize(part["x"], sort=False)
-                w = _poisson_weights(part["rid"].to_numpy(), replicates, seed)
-                yw = w * part["y"].to_numpy()[:, None]
-                g = len(uniques)
-                sw = np.zeros((g, replicates))
-                sy = np.zeros((g, replicates))
-                np.add.at(sw, codes, w)
-                np.add.at(sy, codes, yw)
-                yield pd.DataFrame(
-                    {
-                        "x": np.repeat(np.asarray(uniques, dtype=object), replicates),
-                        "b": np.tile(np.arange(replicates, dtype=np.int32), g),
-                        "sw": sw.ravel(),
-                        "sy": sy.ravel(),
-                    }
-                )
-
-    return run
-
-
 def mean_bootstrap_ci(
     df: DataFrame,
     x: str,
     y: str,
-    row_id: str = "row_id",
     replicates: int = 1000,
     level: float = 0.95,
     seed: int = 0,
 ) -> DataFrame:
     """(x, n, mean, ci_lo, ci_hi): percentile bootstrap of each category mean.
 
-    A Poisson(1) bootstrap: every row gets an independent Poisson(1) weight per
-    replicate, drawn from a hash of (seed, row_id, replicate), so reruns and
-    retried tasks give the same interval.  Each task turns its rows into
-    per-(category, replicate) weighted sums with numpy, which Spark then adds
-    up; the rows are never multiplied inside Spark.  Categories with one row
-    get NULL bounds.
+    A Poisson bootstrap: every row gets an independent Poisson(1) weight per
+    replicate.  Spark first reduces the rows to (category, value, count) with
+    map-side aggregation; each task then draws Poisson(count) weights for its
+    distinct values with numpy and emits per-(category, replicate) sums, which
+    Spark adds up.  Rows are never multiplied by the replicate count inside
+    Spark, and the work grows with the number of distinct values rather than
+    rows.  Categories with one row get NULL bounds.
     """
-    require_columns(df, [x, y, row_id])
+    require_columns(df, [x, y])
     kept = _drop_missing(df, [x, y])
-    base = kept.select(
-        present(kept, x).cast("string").alias("x"),
-        present_double(kept, y).alias("y"),
-        col(row_id).cast("long").alias("rid"),
-    )
+    base = kept.select(present(kept, x).cast("string").alias("x"), present_double(kept, y).alias("y"))
+    freq = base.groupBy("x", "y").agg(F.count(F.lit(1)).alias("c"))
+    # Spread the distinct values over every core: the adaptive planner would
+    # otherwise pack a small frequency table into one Python task.
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    keyed = freq.select("x", "y", "c", F.xxhash64("x", "y").alias("key")).repartition(parallelism)
     schema = T.StructType(
         [
             T.StructField("x", T.StringType()),
@@ -298,15 +247,15 @@ def mean_bootstrap_ci(
             T.StructField("sy", T.DoubleType()),
         ]
     )
-    partial = base.mapInPandas(_bootstrap_partials(replicates, seed), schema)
+    partial = keyed.mapInPandas(bootstrap_partials(replicates, seed), schema)
     reps = partial.groupBy("x", "b").agg(F.sum("sw").alias("sw"), F.sum("sy").alias("sy")).where(F.col("sw") > 0)
     alpha = (1.0 - level) / 2.0
     ci = reps.groupBy("x").agg(F.percentile(F.col("sy") / F.col("sw"), [alpha, 1.0 - alpha]).alias("_ci"))
-    stats = base.groupBy("x").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"))
+    stats = freq.groupBy("x").agg(F.sum("c").alias("n"), (F.sum(F.col("y") * F.col("c")) / F.sum("c")).alias("mean"))
     out = stats.join(ci, "x", "left")
     ok = F.col("n") >= 2
     return out.select(
-        "x", "n", "mean",
+        "x", F.col("n").cast("long"), "mean",
         F.when(ok, F.col("_ci")[0]).alias("ci_lo"),
         F.when(ok, F.col("_ci")[1]).alias("ci_hi"),
     ).orderBy("x")

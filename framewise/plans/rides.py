@@ -116,7 +116,7 @@ def fare_by_vehicle_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_by_vehicle_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% bootstrap interval of the mean fare per vehicle type (1,000 resamples)."""
-    return charts.mean_bootstrap_ci(rides(spark, data_dir), "vehicle_type", "fare", row_id="row_no")
+    return charts.mean_bootstrap_ci(rides(spark, data_dir), "vehicle_type", "fare")
 
 
 def fill_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
