@@ -34,7 +34,9 @@ from framewise.functions.columns import col, present_double
 DEFAULT_ACCURACY = 10000
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_right: bool = False
+) -> DataFrame:
     """Join on ``keys`` with NULL equal to NULL, keeping one copy of each key.
 
     With no keys the (small) right side is a one-row statistics table and is
@@ -47,6 +49,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         *[col(k).alias(f"__r{i}") for i, k in enumerate(keys)],
         *[col(c) for c in right.columns if c not in keys],
     )
+    if broadcast_right:
+        renamed = F.broadcast(renamed)
     cond = [col(k).eqNullSafe(F.col(f"__r{i}")) for i, k in enumerate(keys)]
     joined = left.join(renamed, cond, how)
     return joined.drop(*[f"__r{i}" for i in range(len(keys))])
@@ -58,14 +62,22 @@ def exact_quantiles(
     value: str,
     probs: Sequence[tuple[str, float]],
     accuracy: int = DEFAULT_ACCURACY,
+    few_groups: bool | None = None,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group of ``keys``.
 
     ``long`` must hold no missing ``value`` (drop nulls and NaN first).
     Returns one row per group: the keys, ``n`` and one double column per
     ``(alias, p)`` in ``probs``.
+
+    ``few_groups`` says the groups are bounded by the schema (one per column
+    of a table), so the per-group band table is broadcast; by default it is
+    assumed for no keys or the single key ``column_name``.  Otherwise the
+    adaptive planner decides from the measured size.
     """
     keys = list(keys)
+    if few_groups is None:
+        few_groups = keys in ([], ["column_name"])
     probs = list(probs)
     v = col(value).cast("double")
     margin = 5.0 / accuracy
@@ -81,46 +93,50 @@ def exact_quantiles(
         F.percentile_approx("_v", band_ps, accuracy).alias("_sk"),
     )
     small = F.col("_n") <= F.lit(accuracy)
-    bands = []
+    cols = []
+    targets = []
     for j, (_, p) in enumerate(probs):
         rank = F.lit(p) * (F.col("_n") - 1).cast("double")
         k = F.floor(rank)
-        bands.append(
+        cols += [
+            F.when(small, F.col("_min")).otherwise(F.col("_sk")[2 * j]).alias(f"_lo{j}"),
+            F.when(small, F.col("_max")).otherwise(F.col("_sk")[2 * j + 1]).alias(f"_hi{j}"),
+        ]
+        targets.append(
             F.struct(
-                F.lit(j).alias("j"),
-                F.when(small, F.col("_min")).otherwise(F.col("_sk")[2 * j]).alias("lo"),
-                F.when(small, F.col("_max")).otherwise(F.col("_sk")[2 * j + 1]).alias("hi"),
-                k.alias("k"),
-                F.least(k + 1, F.col("_n") - 1).alias("k2"),
-                (rank - k).alias("frac"),
+                F.lit(j).alias("_j"),
+                k.alias("_k"),
+                F.least(k + 1, F.col("_n") - 1).alias("_k2"),
+                (rank - k).alias("_frac"),
             )
         )
-    bounds = stats.select(*keys, "_n", F.array(*bands).alias("_b"))
-
-    joined = null_safe_join(data, bounds, keys)
-    # Each row feeds the quantiles whose band does not lie below it: as a
-    # "below" marker (NULL value) or as a band value.
-    reach = F.filter("_b", lambda b: F.col("_v") <= b["hi"])
+    bounds = stats.select(*keys, *cols)
+    ranks = stats.select(*keys, F.inline(F.array(*targets)))
+
+    joined = null_safe_join(data, bounds, keys, broadcast_right=few_groups)
+    # Each row feeds every quantile whose band does not lie below it: as a
+    # "below" marker (NULL value) or as a band value.  Plain conditional
+    # structs keep this inside whole-stage code generation.
+    x = F.col("_v")
     tagged = joined.select(
         *keys,
         F.inline(
-            F.transform(
-                reach,
-                lambda b: F.struct(
-                    b["j"].alias("_j"),
-                    b["k"].alias("_k"),
-                    b["k2"].alias("_k2"),
-                    b["frac"].alias("_frac"),
-                    F.when(F.col("_v") >= b["lo"], F.col("_v")).alias("_bv"),
-                ),
+            F.array(
+                *[
+                    F.struct(
+                        F.when(x <= F.col(f"_hi{j}"), F.lit(j)).alias("_j"),
+                        F.when(x >= F.col(f"_lo{j}"), x).alias("_bv"),
+                    )
+                    for j in range(len(probs))
+                ]
             )
         ),
-    )
-    freq = tagged.groupBy(*keys, "_j", "_k", "_k2", "_frac", "_bv").agg(F.count(F.lit(1)).alias("_c"))
+    ).where(F.col("_j").isNotNull())
+    freq = tagged.groupBy(*keys, "_j", "_bv").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys, "_j").orderBy(F.col("_bv").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    cum = freq.withColumn("_cum", F.sum("_c").over(w))
+    cum = null_safe_join(freq.withColumn("_cum", F.sum("_c").over(w)), ranks, keys + ["_j"], broadcast_right=few_groups)
     in_band = F.col("_bv").isNotNull()
     picked = cum.groupBy(*keys, "_j", "_k", "_k2", "_frac").agg(
         F.min(F.when(in_band & (F.col("_cum") > F.col("_k")), F.col("_bv"))).alias("_lo_v"),
@@ -141,7 +157,7 @@ def exact_quantiles(
         *[F.max(F.when(F.col("_j") == j, F.col("_q"))).alias(alias) for j, (alias, _) in enumerate(probs)]
     )
     counts = stats.select(*keys, "_n")
-    out = null_safe_join(counts, wide, keys) if keys else counts.crossJoin(wide)
+    out = null_safe_join(counts, wide, keys, "left") if keys else counts.crossJoin(wide)
     return out.select(*keys, F.col("_n").alias("n"), *[alias for alias, _ in probs])
 
 
