@@ -43,18 +43,25 @@ def describe_numeric_approx(df: DataFrame, columns: Sequence[str], accuracy: int
 
 
 def distinct_estimates(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """(column_name, n, n_unique_approx): exact present count, HyperLogLog++ distinct estimate."""
+    """(column_name, n, n_unique_approx): exact present count, HyperLogLog++ distinct estimate.
+
+    Values are unpivoted to (column_name, text) so that one grouped
+    aggregation keeps a single sketch shape for all columns.
+    """
     columns = list(columns)
     require_columns(df, columns)
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.count(present(df, c)).alias(f"n{i}"), F.approx_count_distinct(present(df, c), rsd).alias(f"d{i}")]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"d{i}").cast("long").alias("n_unique_approx"))
-        for i, c in enumerate(columns)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    pairs = [F.struct(F.lit(c).alias("column_name"), as_text(df, c).alias("v")) for c in columns]
+    long = df.select(F.inline(F.array(*pairs)))
+    est = long.groupBy("column_name").agg(
+        F.count("v").alias("n"), F.approx_count_distinct("v", rsd).cast("long").alias("n_unique_approx")
+    )
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
+    out = names.join(est, "column_name", "left").orderBy(order)
+    return out.select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.coalesce("n_unique_approx", F.lit(0)).cast("long").alias("n_unique_approx"),
+    )
 
 
 def busiest_values(df: DataFrame, column: str, k: int = 5, max_items_tracked: int = 10000) -> DataFrame:

@@ -38,36 +38,34 @@ def pair_correlation(df: DataFrame, x: str, y: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_x, column_y, n, r) for every ordered pair, diagonal included.
 
-    The upper triangle is computed once and mirrored, so r(x, y) = r(y, x)
-    exactly; the diagonal is 1 where defined.
+    Each row is turned into one (pair, x, y) row per upper-triangle pair, and
+    one grouped aggregation computes the co-moments of every pair; this keeps
+    the aggregate small enough for code generation however many columns
+    there are.  The upper triangle is mirrored, so r(x, y) = r(y, x) exactly;
+    the diagonal is 1 where defined.
     """
     columns = list(columns)
     require_numeric(df, columns)
     if len(columns) < 2:
         raise ValueError("correlation needs at least two numeric columns")
-    aggs = []
-    pairs = []
-    for i, cx in enumerate(columns):
-        for j in range(i, len(columns)):
-            cy = columns[j]
-            a, b = present_double(df, cx), present_double(df, cy)
-            p = len(pairs)
-            aggs += [
-                F.regr_count(b, a).alias(f"n{p}"),
-                F.regr_sxy(b, a).alias(f"sxy{p}"),
-                F.regr_sxx(b, a).alias(f"sxx{p}"),
-                F.regr_syy(b, a).alias(f"syy{p}"),
-            ]
-            pairs.append((cx, cy))
-    wide = df.agg(*aggs)
-    rows = []
-    for p, (cx, cy) in enumerate(pairs):
-        n = F.col(f"n{p}")
-        if cx == cy:
-            r = F.when((n >= 2) & (F.col(f"sxx{p}") > 0), F.lit(1.0))
-        else:
-            r = _r(n, F.col(f"sxy{p}"), F.col(f"sxx{p}"), F.col(f"syy{p}"))
-        rows.append(F.struct(F.lit(cx).alias("column_x"), F.lit(cy).alias("column_y"), n.cast("long").alias("n"), r.alias("r")))
-        if cx != cy:
-            rows.append(F.struct(F.lit(cy).alias("column_x"), F.lit(cx).alias("column_y"), n.cast("long").alias("n"), r.alias("r")))
-    return wide.select(F.inline(F.array(*rows)))
+    pairs = [
+        F.struct(F.lit(a).alias("column_x"), F.lit(b).alias("column_y"), present_double(df, a).alias("x"), present_double(df, b).alias("y"))
+        for i, a in enumerate(columns)
+        for b in columns[i:]
+    ]
+    long = df.select(F.inline(F.array(*pairs)))
+    m = long.groupBy("column_x", "column_y").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+    )
+    diagonal = F.col("column_x") == F.col("column_y")
+    r = F.when(diagonal, F.when((F.col("n") >= 2) & (F.col("sxx") > 0), F.lit(1.0))).otherwise(
+        _r(F.col("n"), F.col("sxy"), F.col("sxx"), F.col("syy"))
+    )
+    upper = m.select("column_x", "column_y", F.col("n").cast("long").alias("n"), r.alias("r"))
+    lower = upper.where(~diagonal).select(
+        F.col("column_y").alias("column_x"), F.col("column_x").alias("column_y"), "n", "r"
+    )
+    return upper.unionByName(lower)
