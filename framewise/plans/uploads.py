@@ -155,7 +155,9 @@ def typed_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = typed.join(numbered, ["upload_id", "line_no"]).select(
         "upload_id", "record_no", "column_name", "column_type", "long_value", "double_value", "bool_value", "text_value"
     )
-    out.write.partitionBy("upload_id").parquet(f"{out_dir}/cells")
+    # Range partitioning keeps each upload's cells in few tasks (few files per
+    # upload folder) while still splitting a very large upload across tasks.
+    out.repartitionByRange("upload_id", "record_no").write.partitionBy("upload_id").parquet(f"{out_dir}/cells")
     back = spark.read.parquet(f"{out_dir}/cells")
     return back.select(
         F.col("upload_id").cast("long"), "record_no", "column_name", "column_type", "long_value", "double_value", "bool_value", "text_value"

@@ -17,6 +17,12 @@ cluster.  ``run_until_caught_up`` processes everything available and stops;
 Jobs that follow file order rely on the stream delivering rows in row_no order
 across batches, in batches of any size; rows inside a batch may come in any
 order.
+
+State that grows with the data (the per-content keys of de-duplication, the
+per-respondent counts) belongs in the RocksDB state store on a cluster:
+set ``spark.sql.streaming.stateStore.providerClass`` to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``
+before the first start of a checkpoint.
 """
 
 from __future__ import annotations
