@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewise.functions.columns import NUMERIC, TEXT, col, dtype_of, kind_of, numeric_columns, present, present_double, round_half_even, type_name
+from framewise.functions.columns import NUMERIC, TEXT, col, dtype_of, kind_of, numeric_columns, present, present_double, type_name
 from framewise.functions.quantiles import exact_quantiles, unpivot_present
 from framewise.operators.profile import frequencies, missing_report
 from framewise.operators.stats import column_moments

@@ -13,9 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewise.functions.columns import as_text, col, is_missing, present, present_double, require_columns
-from framewise.functions.quantiles import approx_quantiles, unpivot_present
-from framewise.operators.stats import column_moments
+from framewise.functions.columns import as_text, present, present_double, require_columns
 
 
 def describe_numeric_approx(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:

@@ -7,8 +7,8 @@ statistics, one streaming projection for the fill.
 Order fills (forward and backward) never sort the whole table in one task.
 Rows are cut into order-preserving buckets of the order key; each bucket is
 filled with a window, then each bucket takes the last present value of all
-earlier buckets from a small carry table (one row per bucket) that is
-broadcast back.
+earlier buckets from a small carry table (one row per bucket) joined back on
+the bucket.
 """
 
 from __future__ import annotations
@@ -171,7 +171,10 @@ def _order_fill(
     filled = base.select(
         *[within[c].alias(c) if c in chosen else col(c) for c in df.columns], "_bucket"
     )
-    joined = filled.join(F.broadcast(carry), "_bucket", "left")
+    # The carry table has one row per bucket (rows / rows_per_bucket); the
+    # planner broadcasts it when its measured size allows, and otherwise joins
+    # on the bucket partitioning the window already produced.
+    joined = filled.join(carry, "_bucket", "left")
     return joined.select(
         *[F.coalesce(col(c), F.col(f"_c{columns.index(c)}")).alias(c) if c in chosen else col(c) for c in df.columns]
     )

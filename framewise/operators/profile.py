@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from framewise.functions.columns import (
     NUMERIC,
-    TEXT,
     as_text,
     col,
     columns_of_kind,
@@ -29,7 +28,7 @@ from framewise.functions.columns import (
     text_columns,
     type_name,
 )
-from framewise.functions.quantiles import column_order, exact_quantiles, null_safe_join, unpivot_present
+from framewise.functions.quantiles import column_order, exact_quantiles, unpivot_present
 from framewise.operators.stats import column_moments
 
 
@@ -121,10 +120,6 @@ def frequency_summary(freq: DataFrame) -> DataFrame:
     )
 
 
-def _all_columns(columns: Sequence[str], session) -> DataFrame:
-    return session.createDataFrame([(c,) for c in columns], "column_name string")
-
-
 def _keep_every_column(result: DataFrame, columns: Sequence[str], df: DataFrame) -> DataFrame:
     """Left-join a per-column result onto the full column list (all-missing columns keep a row)."""
     names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from framewise.functions.columns import dtype_of, numeric_columns, round_half_even, text_columns
+from framewise.functions.columns import numeric_columns, round_half_even, text_columns
 from framewise.operators.profile import frequencies, frequency_summary, missing_report, top_categories
 from framewise.functions.quantiles import exact_quantiles, unpivot_present
 from framewise.operators.stats import column_moments

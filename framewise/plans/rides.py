@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.functions.columns import present_double
-from framewise.functions.quantiles import approx_quantiles, unpivot_present
 from framewise.operators import advice, charts, correlation, duplicates, outliers, profile, report, scale
 from framewise.operators.approx import busiest_values, describe_numeric_approx, distinct_estimates
-from framewise.operators.stats import column_moments
 from framewise.sources.tables import read_table, work_dir
 
 MEASURES = ["distance_km", "fare", "tip"]

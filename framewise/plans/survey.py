@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from framewise.functions.columns import present_double
 from framewise.operators import charts, correlation, duplicates, impute, outliers, profile, report, scale
 from framewise.plans.readings import scaling_comparison
 from framewise.sources.sinks import read_csv_export, write_csv

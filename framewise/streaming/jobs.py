@@ -32,7 +32,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.functions.columns import col, is_missing, present, present_double, round_half_even
+from framewise.functions.columns import col, is_missing, present_double, round_half_even
 from framewise.functions.quantiles import exact_quantiles
 from framewise.operators.impute import impute_ffill
 from framewise.sources import uploads as U
