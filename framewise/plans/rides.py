@@ -389,3 +389,11 @@ s AS (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM p)
 SELECT row_no, x AS value, 'iqr' AS method FROM p, s
 WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)
 """
+
+
+def fare_histograms_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare histogram of each vehicle type, bins chosen per type by the same automatic rule."""
+    df = rides(spark, data_dir)
+    kept = df.where(F.col("vehicle_type").isNotNull() & F.col("fare").isNotNull() & ~F.isnan("fare"))
+    long = kept.select("vehicle_type", F.col("fare").alias("v"))
+    return charts.histogram_by(long, ["vehicle_type"], "v")

@@ -203,3 +203,19 @@ def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_same") == F.col("_cnt")
     )
     return verified.select("upload_id", "first_upload_id").orderBy("upload_id")
+
+
+def text_shares_by_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of every present value of every text column of every file (pie-chart data per upload)."""
+    cells = U.cells(lines(spark, data_dir))
+    text = U.column_types(cells).where(F.col("column_type") == U.STRING).select("upload_id", "column_position")
+    present = cells.where(~F.col("missing")).join(text, ["upload_id", "column_position"])
+    freq = present.groupBy("upload_id", "column_position", "column_name", F.col("field").alias("value")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    totals = freq.groupBy("upload_id", "column_position").agg(F.sum("n").alias("_total"))
+    out = freq.join(totals, ["upload_id", "column_position"])
+    pct = round_half_even(F.col("n") * 100.0 / F.col("_total"), 1)
+    return out.select("upload_id", "column_name", "value", "n", pct.alias("pct")).orderBy(
+        "upload_id", "column_name", F.desc("n"), "value"
+    )

@@ -142,3 +142,18 @@ def test_degenerate_columns(spark):
     empty = df.limit(0)
     assert profile.describe_numeric(empty).count() == 4
     assert charts.histogram(empty, "constant").count() == 0
+
+
+def test_grouped_histograms_match_numpy(spark):
+    rng = np.random.default_rng(9)
+    rows = [("a", float(v)) for v in rng.normal(0, 1, 500)] + [("b", float(v)) for v in rng.exponential(2, 300)] + [("c", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = charts.histogram_by(df, ["g"], "v").collect()
+    for g in ("a", "b", "c"):
+        vals = np.array([v for k, v in rows if k == g])
+        part = [r for r in got if r["g"] == g]
+        if g == "c":
+            assert [(r["bin_lo"], r["bin_hi"], r["n"]) for r in part] == [(3.5, 4.5, 1)]
+            continue
+        counts, _ = np.histogram(vals, bins=len(part), range=(vals.min(), vals.max()))
+        assert [r["n"] for r in part] == list(counts)

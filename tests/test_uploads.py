@@ -128,3 +128,16 @@ def test_chart_suggestions(spark, odd_dir):
     assert got[(1, "box_or_violin_by_category")] == ["note", "id", "price"]
     assert (2, "scatter") not in got and got[(2, "bar")] == ["code", "when"]
     assert got[(3, "histogram")] == ["only"] and (3, "bar") not in got
+
+
+def test_text_shares_by_upload(spark, folder):
+    schema, _, rows = _brute(folder)
+    got = {(r["upload_id"], r["column_name"], r["value"]): (r["n"], r["pct"]) for r in uploads.text_shares_by_upload(spark, folder).collect()}
+    exp = {}
+    for uid, j, name, t, n_rows, n_missing in schema:
+        if t != "string":
+            continue
+        vals = [f[j] for _, f in rows[uid] if f[j] is not None and f[j] not in MISSING_TOKENS]
+        for v, n in collections.Counter(vals).items():
+            exp[(uid, name, v)] = (n, float(np.rint(1000.0 * n / len(vals)) / 10))
+    assert got == exp
