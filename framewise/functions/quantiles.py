@@ -32,6 +32,9 @@ from pyspark.sql import functions as F
 from framewise.functions.columns import col, present_double
 
 DEFAULT_ACCURACY = 10000
+# Sketch accuracy when the groups are the columns of a table: few sketches, so
+# each may be larger, which narrows the exact band of a very large column.
+COLUMN_ACCURACY = 100000
 
 
 def null_safe_join(
@@ -61,7 +64,7 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     probs: Sequence[tuple[str, float]],
-    accuracy: int = DEFAULT_ACCURACY,
+    accuracy: int | None = None,
     few_groups: bool | None = None,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group of ``keys``.
@@ -73,11 +76,14 @@ def exact_quantiles(
     ``few_groups`` says the groups are bounded by the schema (one per column
     of a table), so the per-group band table is broadcast; by default it is
     assumed for no keys or the single key ``column_name``.  Otherwise the
-    adaptive planner decides from the measured size.
+    adaptive planner decides from the measured size.  ``accuracy`` defaults
+    to 100,000 for few groups and 10,000 otherwise.
     """
     keys = list(keys)
     if few_groups is None:
         few_groups = keys in ([], ["column_name"])
+    if accuracy is None:
+        accuracy = COLUMN_ACCURACY if few_groups else DEFAULT_ACCURACY
     probs = list(probs)
     v = col(value).cast("double")
     margin = 5.0 / accuracy
@@ -166,10 +172,11 @@ def approx_quantiles(
     keys: Sequence[str],
     value: str,
     probs: Sequence[tuple[str, float]],
-    accuracy: int = DEFAULT_ACCURACY,
+    accuracy: int | None = None,
 ) -> DataFrame:
     """``percentile_approx`` per group: one bounded-memory pass, rank error n/accuracy."""
     probs = list(probs)
+    accuracy = accuracy or DEFAULT_ACCURACY
     sk = F.percentile_approx(col(value).cast("double"), [p for _, p in probs], accuracy)
     agg = long.groupBy(*keys).agg(F.count(col(value)).alias("n"), sk.alias("_sk"))
     return agg.select(*keys, "n", *[F.col("_sk")[i].alias(a) for i, (a, _) in enumerate(probs)])
@@ -188,7 +195,7 @@ def column_quantiles(
     columns: Sequence[str],
     probs: Sequence[tuple[str, float]],
     exact: bool = True,
-    accuracy: int = DEFAULT_ACCURACY,
+    accuracy: int | None = None,
 ) -> DataFrame:
     """Quantiles of several numeric columns at once, one row per column with values."""
     long = unpivot_present(df, columns)

@@ -63,7 +63,7 @@ def _bin_index(x: Column) -> Column:
 
 
 def histogram_by(
-    long: DataFrame, keys: Sequence[str], value: str = "v", exact: bool = True, accuracy: int = 10000
+    long: DataFrame, keys: Sequence[str], value: str = "v", exact: bool = True, accuracy: int | None = None
 ) -> DataFrame:
     """Histogram per group of a long table of present values: keys + (bin, bin_lo, bin_hi, n).
 
@@ -90,7 +90,7 @@ def histogram_by(
     ).orderBy(*keys, "bin")
 
 
-def histogram(df: DataFrame, column: str, exact: bool = True, accuracy: int = 10000) -> DataFrame:
+def histogram(df: DataFrame, column: str, exact: bool = True, accuracy: int | None = None) -> DataFrame:
     """(bin, bin_lo, bin_hi, n) of one numeric column; half-open bins, the last closed."""
     require_numeric(df, [column])
     long = df.select(present_double(df, column).alias("v")).where(F.col("v").isNotNull())

@@ -65,7 +65,7 @@ def impute_mean(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 
 def impute_median(
-    df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True, accuracy: int = 10000
+    df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True, accuracy: int | None = None
 ) -> DataFrame:
     """Fill numeric gaps with the column median; filled columns become double.
 

@@ -31,7 +31,7 @@ def outlier_bounds(
     k: float = 1.5,
     threshold: float = 3.0,
     exact: bool = True,
-    accuracy: int = 10000,
+    accuracy: int | None = None,
 ) -> DataFrame:
     """(column_name, method, lower_bound, upper_bound, n) per numeric column.
 
