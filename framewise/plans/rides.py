@@ -397,3 +397,41 @@ def fare_histograms_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = df.where(F.col("vehicle_type").isNotNull() & F.col("fare").isNotNull() & ~F.isnan("fare"))
     long = kept.select("vehicle_type", F.col("fare").alias("v"))
     return charts.histogram_by(long, ["vehicle_type"], "v")
+
+OVERVIEW_SQL = """
+SELECT count(*)::BIGINT AS n_rows, 18 AS n_columns,
+  ['bigint', 'string', 'timestamp_ntz', 'int', 'double', 'boolean'] AS dtypes
+FROM rides
+"""
+
+# (column, Spark type name, numeric) for every rides column, in schema order.
+_RIDES_COLUMNS = [
+    ("row_no", "bigint", True), ("ride_id", "bigint", True), ("driver_id", "bigint", True),
+    ("pickup_zone", "string", False), ("dropoff_zone", "string", False), ("vehicle_type", "string", False),
+    ("payment_type", "string", False), ("pickup_at", "timestamp_ntz", False), ("dropoff_at", "timestamp_ntz", False),
+    ("passengers", "int", True), ("distance_km", "double", True), ("fare", "double", True), ("tip", "double", True),
+    ("surcharge", "double", True), ("cancel_fee", "double", True), ("rating", "double", True),
+    ("is_shared", "boolean", False), ("notes", "string", False),
+]
+
+
+def _diagnostics_select(name: str, dtype: str, numeric: bool) -> str:
+    x = f"(CASE WHEN isnan({name}) THEN NULL ELSE {name} END)" if dtype == "double" else (f"{name}::DOUBLE" if numeric else name)
+    if numeric:
+        skew = f"CASE WHEN count({x}) < 3 THEN NULL WHEN var_pop({x}) = 0 THEN 0.0 ELSE skewness({x}) END"
+        has = (f"CASE WHEN count({x}) = 0 THEN NULL WHEN coalesce(stddev_samp({x}), 0) = 0 THEN false "
+               f"ELSE greatest(max({x}) - avg({x}), avg({x}) - min({x})) / stddev_samp({x}) > 3 END")
+    else:
+        skew, has = "NULL::DOUBLE", "NULL::BOOLEAN"
+    return (
+        f"SELECT '{name}' AS column_name, '{dtype}' AS dtype, count_if({x} IS NULL)::BIGINT AS n_missing, "
+        f"round_even(100.0 * count_if({x} IS NULL) / count(*), 2) AS pct_missing, count(DISTINCT {x})::BIGINT AS n_unique, "
+        f"{skew} AS skewness, {has} AS has_outliers FROM rides"
+    )
+
+
+FILL_DIAGNOSTICS_SQL = (
+    "SELECT * FROM (\n"
+    + "\nUNION ALL\n".join(_diagnostics_select(*c) for c in _RIDES_COLUMNS)
+    + "\n) WHERE n_missing > 0"
+)
