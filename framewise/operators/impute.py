@@ -129,8 +129,15 @@ def _order_fill(
     if not columns:
         return df
     key = col(order_by)
-    if isinstance(dtype_of(df, order_by), (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        keynum = F.unix_micros(key.cast("timestamp")) if not isinstance(dtype_of(df, order_by), T.DateType) else F.unix_date(key)
+    dtype = dtype_of(df, order_by)
+    if isinstance(dtype, T.TimestampNTZType):
+        # Local date-times: count microseconds without any time-zone shift.
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        keynum = F.timestamp_diff("MICROSECOND", epoch, key)
+    elif isinstance(dtype, T.TimestampType):
+        keynum = F.unix_micros(key)
+    elif isinstance(dtype, T.DateType):
+        keynum = F.unix_date(key)
     else:
         keynum = key
     keynum = keynum.cast("double")

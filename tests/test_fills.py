@@ -87,3 +87,13 @@ def test_all_missing_and_empty_columns(spark):
     assert [r["all_null"] for r in const] == [0.0, 0.0, 0.0]
     assert [r["no_text"] for r in const] == ["MISSING"] * 3
     assert impute_mean(df.limit(0)).count() == 0
+
+
+def test_order_fill_by_local_timestamps(spark):
+    import datetime
+
+    base = datetime.datetime(2026, 3, 29, 1, 0)
+    rows = [(base + datetime.timedelta(minutes=20 * i), None if i % 3 else float(i)) for i in range(12)]
+    df = spark.createDataFrame(rows, "at timestamp_ntz, x double").repartition(3)
+    got = [r["x"] for r in impute_ffill(df, "at", rows_per_bucket=2).orderBy("at").collect()]
+    assert got == [0.0, 0.0, 0.0, 3.0, 3.0, 3.0, 6.0, 6.0, 6.0, 9.0, 9.0, 9.0]
