@@ -6,7 +6,6 @@ import csv
 import io
 import os
 import re
-import shutil
 
 import numpy as np
 import pandas as pd
