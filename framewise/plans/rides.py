@@ -435,3 +435,49 @@ FILL_DIAGNOSTICS_SQL = (
     + "\nUNION ALL\n".join(_diagnostics_select(*c) for c in _RIDES_COLUMNS)
     + "\n) WHERE n_missing > 0"
 )
+
+_NUMERIC_VALUES = """
+  SELECT 'row_no' AS column_name, row_no::DOUBLE AS x FROM rides UNION ALL
+  SELECT 'ride_id', ride_id::DOUBLE FROM rides UNION ALL
+  SELECT 'driver_id', driver_id::DOUBLE FROM rides UNION ALL
+  SELECT 'passengers', passengers::DOUBLE FROM rides UNION ALL
+  SELECT 'distance_km', CASE WHEN isnan(distance_km) THEN NULL ELSE distance_km END FROM rides UNION ALL
+  SELECT 'fare', CASE WHEN isnan(fare) THEN NULL ELSE fare END FROM rides UNION ALL
+  SELECT 'tip', CASE WHEN isnan(tip) THEN NULL ELSE tip END FROM rides UNION ALL
+  SELECT 'surcharge', CASE WHEN isnan(surcharge) THEN NULL ELSE surcharge END FROM rides UNION ALL
+  SELECT 'cancel_fee', CASE WHEN isnan(cancel_fee) THEN NULL ELSE cancel_fee END FROM rides UNION ALL
+  SELECT 'rating', CASE WHEN isnan(rating) THEN NULL ELSE rating END FROM rides
+"""
+
+_TEXT_VALUES = """
+  SELECT 'pickup_zone' AS column_name, pickup_zone AS value FROM rides UNION ALL
+  SELECT 'dropoff_zone', dropoff_zone FROM rides UNION ALL
+  SELECT 'vehicle_type', vehicle_type FROM rides UNION ALL
+  SELECT 'payment_type', payment_type FROM rides UNION ALL
+  SELECT 'notes', notes FROM rides
+"""
+
+INSIGHT_STATISTICS_SQL = f"""
+WITH n AS (SELECT count(*) AS n_rows FROM rides),
+gaps AS (SELECT column_name, n_missing FROM ({COLUMNS_WITH_GAPS_SQL})),
+num AS (SELECT column_name, avg(x) AS mean, median(x) AS median, stddev_samp(x) AS std
+        FROM ({_NUMERIC_VALUES}) GROUP BY column_name),
+f AS (SELECT column_name, value, count(*) AS c FROM ({_TEXT_VALUES}) WHERE value IS NOT NULL GROUP BY ALL),
+names AS (SELECT DISTINCT column_name FROM ({_TEXT_VALUES})),
+cat AS (
+  SELECT names.column_name, coalesce(u.n_unique, 0) AS n_unique, t.value AS top FROM names
+  LEFT JOIN (SELECT column_name, count(*) AS n_unique FROM f GROUP BY column_name) u USING (column_name)
+  LEFT JOIN (SELECT column_name, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY c DESC, value) AS rk FROM f) WHERE rk = 1) t
+    USING (column_name))
+SELECT 'overview' AS section, NULL::VARCHAR AS column_name, 'n_rows' AS metric, n_rows::DOUBLE AS value_num,
+  NULL::VARCHAR AS value_text FROM n
+UNION ALL SELECT 'overview', NULL, 'n_columns', 18.0, NULL
+UNION ALL SELECT 'missing', column_name, 'n_missing', n_missing::DOUBLE, NULL FROM gaps
+UNION ALL SELECT 'missing', column_name, 'pct_missing', round_even(100.0 * n_missing / n_rows, 2), NULL FROM gaps, n
+UNION ALL SELECT 'numeric', column_name, 'mean', round_even(mean, 2), NULL FROM num
+UNION ALL SELECT 'numeric', column_name, 'median', round_even(median, 2), NULL FROM num
+UNION ALL SELECT 'numeric', column_name, 'std', round_even(std, 2), NULL FROM num
+UNION ALL SELECT 'categorical', column_name, 'n_unique', n_unique::DOUBLE, NULL FROM cat
+UNION ALL SELECT 'categorical', column_name, 'top', NULL, top FROM cat
+"""

@@ -9,6 +9,7 @@ CASES = [
     (rides.numeric_view, rides.NUMERIC_VIEW_SQL),
     (rides.overview, rides.OVERVIEW_SQL),
     (rides.fill_diagnostics, rides.FILL_DIAGNOSTICS_SQL),
+    (rides.insight_statistics, rides.INSIGHT_STATISTICS_SQL),
     (rides.columns_with_gaps, rides.COLUMNS_WITH_GAPS_SQL),
     (rides.text_profile, rides.TEXT_PROFILE_SQL),
     (rides.numeric_description, rides.NUMERIC_DESCRIPTION_SQL),
