@@ -276,3 +276,58 @@ FROM p
 """
 
 CSV_EXPORT_SQL = "SELECT * FROM responses"
+
+_SURVEY_GAPS = """
+  SELECT count(*) AS n_rows, count_if(row_no IS NULL) AS row_no, count_if(respondent_id IS NULL) AS respondent_id,
+    count_if(submitted_at IS NULL) AS submitted_at, count_if(country IS NULL) AS country, count_if(age IS NULL) AS age,
+    count_if(income IS NULL OR isnan(income)) AS income, count_if(household_size IS NULL) AS household_size,
+    count_if(satisfaction IS NULL) AS satisfaction, count_if(channel IS NULL) AS channel, count_if(plan IS NULL) AS plan,
+    count_if(would_recommend IS NULL) AS would_recommend, count_if(comment IS NULL) AS comment
+  FROM responses
+"""
+
+_SURVEY_NUMBERS = """
+  SELECT 'row_no' AS column_name, row_no::DOUBLE AS x FROM responses UNION ALL
+  SELECT 'respondent_id', respondent_id::DOUBLE FROM responses UNION ALL
+  SELECT 'age', age::DOUBLE FROM responses UNION ALL
+  SELECT 'income', CASE WHEN isnan(income) THEN NULL ELSE income END FROM responses UNION ALL
+  SELECT 'household_size', household_size::DOUBLE FROM responses UNION ALL
+  SELECT 'satisfaction', satisfaction::DOUBLE FROM responses
+"""
+
+_SURVEY_TEXTS = """
+  SELECT 'country' AS column_name, country AS value, true AS is_text FROM responses UNION ALL
+  SELECT 'channel', channel, true FROM responses UNION ALL
+  SELECT 'plan', plan, true FROM responses UNION ALL
+  SELECT 'would_recommend', CAST(would_recommend AS VARCHAR), false FROM responses UNION ALL
+  SELECT 'comment', comment, true FROM responses
+"""
+
+ANALYSIS_REPORT_SQL = f"""
+WITH m AS ({_SURVEY_GAPS}),
+gaps AS (SELECT column_name, n_missing, n_rows FROM (UNPIVOT m ON COLUMNS(* EXCLUDE (n_rows)) INTO NAME column_name VALUE n_missing)
+         WHERE n_missing > 0),
+num AS (SELECT column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS mn,
+          quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS mx
+        FROM ({_SURVEY_NUMBERS}) GROUP BY column_name),
+f AS (SELECT column_name, value, is_text, count(*) AS c FROM ({_SURVEY_TEXTS}) WHERE value IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY c DESC, value) AS rk FROM f),
+cat AS (SELECT column_name, count(*) AS n_unique, min(CASE WHEN rk = 1 THEN value END) AS top FROM r WHERE is_text
+        GROUP BY column_name)
+SELECT 'overview' AS section, NULL::VARCHAR AS column_name, 'n_rows' AS metric, n_rows::DOUBLE AS value_num,
+  NULL::VARCHAR AS value_text FROM m
+UNION ALL SELECT 'overview', NULL, 'n_columns', 12.0, NULL
+UNION ALL SELECT 'missing', column_name, 'n_missing', n_missing::DOUBLE, NULL FROM gaps
+UNION ALL SELECT 'missing', column_name, 'pct_missing', round_even(100.0 * n_missing / n_rows, 2), NULL FROM gaps
+UNION ALL SELECT 'numeric', column_name, 'n', n::DOUBLE, NULL FROM num
+UNION ALL SELECT 'numeric', column_name, 'mean', round_even(mean, 2), NULL FROM num
+UNION ALL SELECT 'numeric', column_name, 'std', round_even(std, 2), NULL FROM num
+UNION ALL SELECT 'numeric', column_name, 'min', round_even(mn, 2), NULL FROM num
+UNION ALL SELECT 'numeric', column_name, 'q1', round_even(q1, 2), NULL FROM num
+UNION ALL SELECT 'numeric', column_name, 'median', round_even(median, 2), NULL FROM num
+UNION ALL SELECT 'numeric', column_name, 'q3', round_even(q3, 2), NULL FROM num
+UNION ALL SELECT 'numeric', column_name, 'max', round_even(mx, 2), NULL FROM num
+UNION ALL SELECT 'categorical', column_name, 'n_unique', n_unique::DOUBLE, NULL FROM cat
+UNION ALL SELECT 'categorical', column_name, 'top', NULL, top FROM cat
+UNION ALL SELECT 'top_values', column_name, 'top_' || rk, c::DOUBLE, value FROM r WHERE rk <= 5
+"""

@@ -60,6 +60,7 @@ CASES = [
     (survey.chosen_column_profile, survey.CHOSEN_COLUMN_PROFILE_SQL),
     (survey.age_income_correlation, survey.AGE_INCOME_CORRELATION_SQL),
     (survey.csv_export, survey.CSV_EXPORT_SQL),
+    (survey.analysis_report, survey.ANALYSIS_REPORT_SQL),
 ]
 
 
