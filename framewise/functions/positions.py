@@ -27,9 +27,10 @@ def with_positions(df: DataFrame, order_by: Sequence[str], name: str = "row_id",
 
     ``order_by`` should be unique; ties get distinct, arbitrary positions.
     """
-    spark = df.sparkSession
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # The input's own split count tracks its size (files are split by
+        # spark.sql.files.maxPartitionBytes), so each range stays a split's worth.
+        partitions = max(1, df.rdd.getNumPartitions())
     keys = [col(k) for k in order_by]
     tagged = (
         df.repartitionByRange(partitions, *keys)
