@@ -1,15 +1,10 @@
 """0-based positions of rows in a sort order, without a single-task window.
 
 ``row_number()`` over an unpartitioned window moves every row to one task.
-Instead the rows are range-partitioned and sorted by the order key; each
-partition numbers its rows locally (``monotonically_increasing_id`` counts up
-within a partition in sorted order), and a table with one row per partition
-supplies the count of rows in all earlier partitions.  That table has as many
-rows as partitions, so it is safely broadcast.
-
-The tagged rows are written with a reliable ``checkpoint()`` (under the
-session's checkpoint directory) so that the local numbers and the partition
-counts come from the same materialised data even if tasks are retried.
+Instead the rows are sorted into ranges, as many as Spark finds fit, and
+written with their place in their range (``monotonically_increasing_id``
+counts up within a partition in sorted order).  A table with one row per range
+then says how many rows come before it.
 """
 
 from __future__ import annotations
@@ -20,27 +15,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewise.functions.columns import col
+from framewise.sources.tables import staged
 
+# monotonically_increasing_id() keeps the partition number above this bit.
+PARTITION_BIT = 33
 
-def with_positions(df: DataFrame, order_by: Sequence[str], name: str = "row_id", partitions: int | None = None) -> DataFrame:
+
+def with_positions(df: DataFrame, order_by: Sequence[str], name: str = "row_id") -> DataFrame:
     """Add ``name``: the number of rows before each row in ``order_by`` order.
 
     ``order_by`` should be unique; ties get distinct, arbitrary positions.
     """
-    if partitions is None:
-        # The input's own split count tracks its size (files are split by
-        # spark.sql.files.maxPartitionBytes), so each range stays a split's worth.
-        partitions = max(1, df.rdd.getNumPartitions())
     keys = [col(k) for k in order_by]
-    tagged = (
-        df.repartitionByRange(partitions, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off"))
-    out = tagged.join(F.broadcast(offsets), "_pid")
-    return out.select(*[col(c) for c in df.columns], (F.col("_off") + F.col("_mid") - F.col("_first")).alias(name))
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = staged(ranged.withColumn("_place", F.monotonically_increasing_id()), "positions")
+    placed = placed.withColumn("_range", F.shiftright("_place", PARTITION_BIT))
+    counts = placed.groupBy("_range").count()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    within = F.col("_place").bitwiseAND(F.lit((1 << PARTITION_BIT) - 1))
+    # One row per range: as many as the sort had tasks.
+    out = placed.join(F.broadcast(before), "_range")
+    return out.select(*[col(c) for c in df.columns], (within + F.col("_before")).alias(name))

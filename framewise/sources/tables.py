@@ -1,4 +1,4 @@
-"""Locating Parquet tables and work folders."""
+"""Locating Parquet tables, work folders and intermediate tables."""
 
 from __future__ import annotations
 
@@ -14,13 +14,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the session's checkpoint directory.
+    """A new, unique folder path for intermediate data that all executors can reach.
 
-    The checkpoint directory is the shared location the cluster names for
-    intermediate data (``spark.checkpoint.dir``); exports and stream state
-    default to a fresh folder below it.
+    It lies below the checkpoint folder that the session names
+    (``spark.checkpoint.dir``), or below the warehouse folder where none is set.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) or pass an explicit output path")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     return f"{base.rstrip('/')}/framewise-{name}-{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new work folder and read it back.
+
+    Later steps start from the written files: nothing upstream runs twice, and
+    a lost executor loses no finished work.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
