@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from framewise.llm import jobs
 from framewise.llm.mixing import mix
 from framewise.llm.packing import pack
-from framewise.llm.quality_rules import quality_signals
+from framewise.llm.quality_rules import judge, measure
 from framewise.llm.repeats import without_repeats
 from framewise.llm.simhash import keep_one_of_each
 from framewise.sources.tables import read_table, staged
@@ -23,7 +23,7 @@ MIX_SHARE = 0.9
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return quality_signals(docs).where("kept").select(docs.columns)
+    return judge(measure(docs)).where("kept").select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

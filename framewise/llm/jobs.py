@@ -74,8 +74,8 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, distances from the language's look, and the verdict on every document."""
-    judged = quality_rules.quality_signals(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
-    return judged.drop("text", "lang")
+    measured = quality_rules.measure(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
+    return quality_rules.judge(measured.drop("text")).drop("lang")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ worked out per row by built-in functions.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,7 +102,9 @@ FORMS = (
 )
 
 #: A text with none of these, in words, can match no rule and no phrase.
-KEYWORDS = ("licen[cs]", "unlicense", "cc by", "commons", "gpl", "apache", "asl", "bsd", "mit 0", "mit no", "cc0", "wtfpl")
+KEYWORDS = ("licen", "commons", "gpl", "apache", "asl", "bsd", "cc0", "wtfpl", "spdx")
+#: Letters that many words contain, with what must follow them.
+CLOSE_KEYWORDS = {"cc": "by"}
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LETTERS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -137,14 +141,12 @@ def places(text: Column, pattern: Column) -> Column:
 
 def rules() -> Column:
     """All rules as one constant array, each with its keyword, pattern, rank, label and confidence."""
-    return F.array(*[
-        F.struct(
-            F.lit(f" {keyword}" if rank else "spdx").alias("keyword"), F.lit(whole(before + f"(?:{name})")).alias("pattern"),
-            F.lit(rank).alias("rank"), F.lit(label).alias("label"), F.lit(confidence).alias("confidence"),
-        )
+    table = [
+        {"keyword": f" {keyword}" if rank else " spdx", "pattern": whole(before + f"(?:{name})"), "rank": rank, "label": label, "confidence": confidence}
         for label, keyword, name in LICENSES
         for rank, confidence, before in FORMS
-    ])
+    ]
+    return F.from_json(F.lit(json.dumps(table)), "array<struct<keyword:string,pattern:string,rank:int,label:string,confidence:double>>")
 
 
 def detections(text: Column) -> Column:
@@ -157,7 +159,11 @@ def detections(text: Column) -> Column:
 
         return F.transform(places(text, rule["pattern"]), named)
 
-    found = F.sort_array(F.flatten(F.transform(F.filter(rules(), lambda r: F.contains(text, r["keyword"])), tried)))
+    # Rules share keywords: each is looked for once.
+    keywords = F.split(F.lit(",".join(sorted({" spdx", *(f" {k}" for _, k, _ in LICENSES)}))), ",")
+    present = F.filter(keywords, lambda k: F.contains(text, k))
+    gated = let(present, lambda p: F.filter(rules(), lambda r: F.array_contains(p, r["keyword"])))
+    found = F.sort_array(F.flatten(F.transform(gated, tried)))
     ranks = [rank for rank, _, _ in FORMS]
 
     def step(s: Column, d: Column) -> Column:
@@ -180,7 +186,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     added = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "detections"]
     text = F.coalesce("text", F.lit(""))
-    any_keyword = "|".join(BETWEEN.join(k.split(" ")) for k in KEYWORDS)
+    lower = F.lower(text)
+    gate = F.lit(False)
+    for keyword in KEYWORDS:
+        gate |= F.contains(lower, F.lit(keyword))
+    for keyword, follows in CLOSE_KEYWORDS.items():
+        gate |= F.contains(lower, F.lit(keyword)) & lower.rlike(f"{keyword}{BETWEEN}{follows}")
     flat = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), BETWEEN, " ")), F.lit(" "))
     phrases = F.array(*[F.struct(F.lit(whole(p)).alias("pattern"), F.lit(label).alias("label")) for p, label in BASE_PHRASES.items()])
 
@@ -190,7 +201,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     out = (
         docs.drop(*added)
         .withColumn("n_words", F.regexp_count(text, F.lit(LETTERS)).cast("long"))
-        .withColumn("_found", F.when(text.rlike(f"(?i){any_keyword}"), let(flat, lambda t: F.struct(base(t).alias("base"), detections(t).alias("all")))))
+        .withColumn("_found", F.when(gate, let(flat, lambda t: F.struct(base(t).alias("base"), detections(t).alias("all")))))
     )
     starts = F.transform("_found.base", lambda b: b["first"])
     base_labels = F.coalesce(F.transform("_found.base", lambda b: b["label"]), F.array().cast("array<string>"))

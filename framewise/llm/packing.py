@@ -9,49 +9,81 @@ and every document piece then finds its place by its rank within its length.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewise.sources.tables import staged
 
-WORD_CACHE = 400_000
+#: Words whose ids a task keeps: about 300 MB at most.
+KNOWN_WORDS = 1_000_000
+PLAIN = re.compile(r"[!-&(-/:-~]*")  # printable ASCII without digits and apostrophes
+RUNS = re.compile(r"[a-z]+|[^a-z]+")
 RANK_BUCKET = 100_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN = "length long, first_rank long, last_rank long, per_sequence long, first_sequence long, first_offset long"
 
 
-def cut_pieces(tokenizer_json: str, end_id: int, capacity: int):
-    """mapInArrow function: (doc_id, text) -> one row per piece of at most ``capacity`` ids.
+class WordIds:
+    """Ids of texts as little-endian 32-bit bytes, put together from the ids of their words.
 
-    The tokenizer drops white space and never joins across it, so the ids of
-    the space-separated parts, joined, are the ids of the text.  Parts recur,
-    so their ids are kept in a bounded cache.
+    The tokenizer splits at white space, so a text's ids are those of its
+    space-separated parts in order.  Parts recur, and so do the pieces that the
+    tokenizer's first steps make of them; both are kept, up to a bound.  Parts of
+    ASCII letters and signs are split here into runs of either, which saves those
+    steps: the tokenizer must lower-case and split in that way too.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        known: dict[str, bytes] = {}
-        end = np.array([end_id], "<u4").tobytes()
+        self.model, self.normalizer, self.pre_tokenizer = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
+        self.parts: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def of_text(self, text: str) -> bytes:
+        parts = text.replace("\n", " ").split(" ")
+        try:
+            return b"".join([self.parts[p] for p in parts])
+        except KeyError:
+            return b"".join([self.parts.get(p) or self.of_part(p) for p in parts])
+
+    def of_part(self, part: str) -> bytes:
+        if part.isascii() and PLAIN.fullmatch(part):
+            pieces = RUNS.findall(part.lower())
+        else:
+            lower = self.normalizer.normalize_str(part)
+            pieces = [p for p, _ in self.pre_tokenizer.pre_tokenize_str(lower)]
+        ids = b"".join([self.of_piece(p) for p in pieces])
+        if len(self.parts) >= KNOWN_WORDS:
+            self.parts.clear()
+        self.parts[part] = ids
+        return ids
+
+    def of_piece(self, piece: str) -> bytes:
+        if (ids := self.pieces.get(piece)) is None:
+            if len(self.pieces) >= KNOWN_WORDS:
+                self.pieces.clear()
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(piece)])
+            self.pieces[piece] = ids
+        return ids
+
+
+def cut_pieces(tokenizer_json: str, end_id: int, capacity: int):
+    """mapInArrow function: (doc_id, text) -> one row per piece of at most ``capacity`` ids."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, end = WordIds(tokenizer_json), end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                parts = [] if text is None else text.replace("\n", " ").split(" ")
-                if new := [p for p in dict.fromkeys(parts) if p not in known]:
-                    if len(known) + len(new) > WORD_CACHE:
-                        known.clear()
-                        new = list(dict.fromkeys(parts))
-                    for part, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                        known[part] = np.array(found.ids, "<u4").tobytes()
-                ids = b"".join([known[p] for p in parts]) + end
+                ids = words.of_text(text or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewise.llm.words import GAP
+from framewise.sources.tables import staged
 
 # Frequent words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -38,63 +38,65 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def repeated_trigram_words(words: Column) -> Column:
-    """Number of words in 3-word windows that occur at least twice in ``words``."""
+    """Number of words in 3-word windows that occur at least twice in ``words``.
 
-    def covered(trigrams: Column) -> Column:
-        def repeated(ranked: Column) -> Column:
-            def same(x: Column, i: Column) -> Column:
-                before = F.when(i > 0, F.get(ranked, i - 1)["h"])
-                return F.coalesce(x["h"] == before, F.lit(False)) | F.coalesce(x["h"] == F.get(ranked, i + 1)["h"], F.lit(False))
+    Windows are compared by hashes of 64 bits less those that number the windows.
+    """
+
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def covered(hashes: Column) -> Column:
+        # Each number holds a window's hash above its place, so equal windows sort together.
+        size = let(F.length(F.bin(F.size(hashes))), lambda bits: F.call_function("shiftleft", one, bits))
+        found = let(size, lambda n: let(F.sort_array(F.transform(hashes, lambda h, i: h - F.pmod(h, n) + i)), lambda p: repeated(p, n)))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), zero).otherwise(let(found, words_in))
+
+    def repeated(packed: Column, n: Column) -> Column:
+        """Places of the windows whose neighbour in sorted order has the same hash."""
+        keys = F.transform(packed, lambda x: x - F.pmod(x, n))
+
+        def paired(k: Column) -> Column:
+            same = F.filter(packed, lambda x, i: F.get(k, i).eqNullSafe(F.get(k, i + 1)) | F.get(k, i).eqNullSafe(F.get(k, i - 1)))
+            return F.sort_array(F.transform(same, lambda x: F.pmod(x, n)))
 
-            return F.sort_array(F.transform(F.filter(ranked, same), lambda x: x["i"]))
+        return let(keys, paired)
 
-        ranked = F.sort_array(F.transform(trigrams, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        starts = let(ranked, repeated)
-        first = F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last"))
-        total = F.aggregate(
-            starts, first, lambda s, i: F.struct((s["n"] + F.least(F.lit(3), i - s["last"])).alias("n"), i.alias("last"))
-        )
-        return F.when(F.size(F.array_distinct(trigrams)) == F.size(trigrams), F.lit(0)).otherwise(total["n"])
+    def words_in(starts: Column) -> Column:
+        state = F.struct(zero.alias("n"), F.lit(-3).cast("long").alias("last"))
+        add = lambda s, i: F.struct((s["n"] + F.least(F.lit(3).cast("long"), i - s["last"])).alias("n"), i.alias("last"))
+        return F.aggregate(starts, state, add)["n"]
 
     def trigrams(w: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)))
 
-    return let(words, lambda w: F.when(F.size(w) < 3, F.lit(0)).otherwise(let(trigrams(w), covered))).cast("long")
+    return let(words, lambda w: F.when(F.size(w) < 3, zero).otherwise(let(trigrams(w), covered)))
 
 
 def removed_chars(text: Column, pattern: str) -> Column:
     return F.char_length(text) - F.char_length(F.regexp_replace(text, pattern, ""))
 
 
-def shares(counts: list[Column], total: Column) -> Column:
-    """Histogram of ``counts`` and the remainder up to ``total``, as shares of ``total``."""
+def shares(counts: Column, total: Column) -> Column:
+    """Histogram of an array of counts and the remainder up to ``total``, as shares of ``total``."""
 
-    def rest_added(c: Column) -> Column:
-        return F.concat(c, F.array(total - F.aggregate(c, F.lit(0.0), lambda s, x: s + x)))
+    def with_rest(c: Column) -> Column:
+        return F.concat(c, F.array(total - F.aggregate(c, F.lit(0).cast("long"), lambda s, x: s + x)))
 
-    filled = let(F.array(*[c.cast("double") for c in counts]), rest_added)
-    return F.transform(filled, lambda c: c / F.greatest(total, F.lit(1)))
+    return F.transform(let(counts.cast("array<bigint>"), with_rest), lambda c: c / F.greatest(total, F.lit(1)))
 
 
-def histograms(docs: DataFrame) -> DataFrame:
-    """Adds the single-spaced text ``flat``, its ``n_words``, and the histograms ``characters`` and ``common``."""
-    spaced = F.trim(F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), GAP, " "))
-    out = docs.withColumn("flat", spaced)
-    gaps = F.char_length("flat") - F.char_length(F.replace("flat", F.lit(" "), F.lit("")))
-    out = out.withColumn("n_words", F.when(F.col("flat") == "", F.lit(0)).otherwise(gaps + 1).cast("long"))
-    spaces = F.greatest(F.col("n_words") - 1, F.lit(0))
-    # What is left without lower-case letters and spaces is short.
-    out = out.withColumn("rest", F.regexp_replace("flat", r"[\p{Ll} ]+", ""))
-    rest = F.col("rest")
-    found = F.regexp_extract_all("flat", F.lit(rf"(?<![^ ])(?:{'|'.join(COMMON_WORDS)})(?![^ ])"), F.lit(0))
-    out = out.withColumn("found", F.concat(F.lit(" "), F.array_join(found, "  "), F.lit(" ")))
-    upper, digits, stops = (removed_chars(rest, p) for p in (r"\p{Lu}+", r"\p{Nd}+", r"[.,;:!?'\"()-]+"))
-    lower = F.char_length("flat") - F.char_length("rest") - spaces
-    out = out.withColumn("characters", shares([lower, spaces, upper, digits, stops], F.char_length("flat")))
-    common = [
-        (F.char_length("found") - F.char_length(F.replace("found", F.lit(f" {w} "), F.lit("")))) / (len(w) + 2) for w in COMMON_WORDS
-    ]
-    return out.withColumn("common", shares(common, F.col("n_words"))).drop("found")
+def split_words(text: Column) -> Column:
+    """Words of a text as an array; a null text has none."""
+    spaced = F.coalesce(text, F.lit(""))
+    for gap in "\t\n\x0b\x0c\r":
+        spaced = F.replace(spaced, F.lit(gap), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def common_word_counts(words: Column) -> Column:
+    """How often each of COMMON_WORDS occurs in ``words``."""
+    found = F.filter(words, lambda w: w.isin(COMMON_WORDS))
+    return let(found, lambda f: F.array(*[F.size(f) - F.size(F.array_remove(f, w)) for w in COMMON_WORDS]))
 
 
 def distance(p: Column, q: Column) -> Column:
@@ -108,42 +110,55 @@ def distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
-def language_references(docs: DataFrame) -> DataFrame:
-    """Mean histograms of each language over all its documents of at least MIN_WORDS words."""
-    bins = {"characters": 6, "common": len(COMMON_WORDS) + 1}
-    found = histograms(docs.select("text", F.coalesce("lang", F.lit("")).alias("language"))).where(F.col("n_words") >= MIN_WORDS)
-    means = [F.array(*[F.avg(F.col(c)[i]) for i in range(n)]).alias(f"usual_{c}") for c, n in bins.items()]
-    return found.groupBy("language").agg(*means)
+def measure(docs: DataFrame) -> DataFrame:
+    """``docs`` (text, ...) with the counts that the rules use and the text's two histograms.
+
+    Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, characters and
+    common, in place of columns with these names.  A null text has no words.
+    """
+    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "characters", "common"]
+    text, words = F.coalesce("text", F.lit("")), F.col("_words")
+    lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    # What is left without lower-case letters and gaps is short.
+    rest = F.regexp_replace(text, r"[\p{Ll}\x20\x09-\x0D]+", "")
+    out = (
+        docs.drop(*added)
+        .withColumns({"_words": split_words(F.col("text")), "_rest": rest})
+        .withColumns({"n_words": F.size(words).cast("long"), "word_chars": F.char_length(F.array_join(words, "")).cast("long")})
+    )
+    upper, digits, stops = (removed_chars(F.col("_rest"), p) for p in (r"\p{Lu}+", r"\p{Nd}+", r"[.,;:!?'\"()-]+"))
+    lower, gaps = F.col("word_chars") - F.char_length("_rest"), F.greatest(F.col("n_words") - 1, F.lit(0))
+    return out.withColumns({
+        "n_symbols": removed_chars(F.col("_rest"), "[#*$%&|<>]+").cast("long"),
+        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+        "n_repeat_words": repeated_trigram_words(words),
+        "characters": shares(F.array(lower, gaps, upper, digits, stops), F.col("word_chars") + gaps),
+        "common": shares(common_word_counts(words), F.col("n_words")),
+    }).drop("_words", "_rest")
 
 
-def quality_signals(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, lang, ...) with counts, distances and the verdict ``kept``.
+def judge(measured: DataFrame) -> DataFrame:
+    """``measured`` (from ``measure``, with lang) with base_failed, the two distances, and ``kept``.
 
     ``base_failed`` marks texts of fewer than 50 words or with over half their
     words in repeated 3-word windows.  ``kept`` is false for those and for texts
-    far from their language's histograms.  A null text has no words and fails; a
-    null language is a language of its own; one without references is not
-    compared.  Rows are judged one by one, so repeated rows get equal verdicts.
-    Existing columns with the names of the added ones are replaced.
+    far from the mean histograms of their language.  A null language is a
+    language of its own.  Rows are judged one by one, so repeated rows get equal
+    verdicts.  The measured table is written once, as two steps read it.
     """
-    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    added += ["character_distance", "word_distance", "kept"]
-    given = docs.drop(*added)
-    renamed = given.select(F.struct(*given.columns).alias("given"), "text", F.coalesce("lang", F.lit("")).alias("language"))
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    out = (
-        histograms(renamed)
-        .join(language_references(docs), "language", "left")
-        .withColumn("word_chars", (F.char_length("flat") - F.greatest(F.col("n_words") - 1, F.lit(0))).cast("long"))
-        .withColumn("n_symbols", removed_chars(F.col("rest"), "[#*$%&|<>]+").cast("long"))
-        .withColumn("n_dup_lines", let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"))
-        .withColumn("n_repeat_words", repeated_trigram_words(F.split("flat", " ")))
-        .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-        .withColumn("character_distance", distance(F.col("characters"), F.col("usual_characters")))
-        .withColumn("word_distance", distance(F.col("common"), F.col("usual_common")))
-    )
-    long_enough = (F.char_length("flat") >= MIN_CHARACTERS) & (F.col("n_words") >= MIN_WORDS)
+    added = ["base_failed", "character_distance", "word_distance", "kept"]
+    rows = staged(measured.drop(*added), "measured").withColumn("_language", F.coalesce("lang", F.lit("")))
+    long_enough = (F.col("n_words") >= MIN_WORDS) & (F.col("word_chars") >= MIN_CHARACTERS)
+    bins = {"characters": 6, "common": len(COMMON_WORDS) + 1}
+    means = [F.array(*[F.avg(F.col(c)[i]) for i in range(n)]).alias(f"_usual_{c}") for c, n in bins.items()]
+    usual = rows.where(long_enough).groupBy("_language").agg(*means)
     characters, common = F.col("character_distance"), F.col("word_distance")
     far = (characters > FAR_CHARACTERS) | ((characters > OFF_CHARACTERS) & (common > OFF_WORDS))
-    out = out.withColumn("kept", ~F.col("base_failed") & ~(long_enough & F.coalesce(far, F.lit(False))))
-    return out.select("given.*", *added)
+    return (
+        rows.join(usual, "_language", "left")
+        .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+        .withColumn("character_distance", distance(F.col("characters"), F.col("_usual_characters")))
+        .withColumn("word_distance", distance(F.col("common"), F.col("_usual_common")))
+        .withColumn("kept", ~F.col("base_failed") & ~(long_enough & F.coalesce(far, F.lit(False))))
+        .drop("_language", "_usual_characters", "_usual_common", "characters", "common")
+    )

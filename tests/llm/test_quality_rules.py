@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from framewise.llm.quality_rules import distance, quality_signals
+from framewise.llm.quality_rules import distance, judge, measure
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -23,7 +23,7 @@ def counts(text):
 def test_counts_follow_their_definitions(spark, documents, prose):
     texts = [" ".join(prose(n, v)) for n, v in ((400, 6), (300, 40), (60, 5000), (2, 3), (3, 1), (900, 15))]
     texts += ["line one\nline one\n \n\nline two\nline one\n", "a b c a b c a", "x " * 500, "# a | <b> " * 30] + ODD_TEXTS
-    got = {r.doc_id: r for r in quality_signals(documents(texts).withColumn("kept", F.lit(1))).collect()}
+    got = {r.doc_id: r for r in judge(measure(documents(texts).withColumn("kept", F.lit(1)))).collect()}
     for i, text in enumerate(texts, 1):
         r, expected = got[i], counts(text)
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected, text
@@ -35,9 +35,9 @@ def test_text_unlike_its_language_is_rejected(spark, documents, prose):
     good = [" ".join(f"the {w} of" if k % 3 else w.upper() for k, w in enumerate(prose(100))) + "." for _ in range(60)]
     bad = [" ".join(w + "$%&#" for w in prose(100)), " ".join(prose(100)).upper().replace("W", "WORD!! ")]
     docs = documents(good + bad).withColumn("lang", F.lit("en"))
-    kept = {r.doc_id: r.kept for r in quality_signals(docs).collect()}
+    kept = {r.doc_id: r.kept for r in judge(measure(docs)).collect()}
     assert [i for i, k in kept.items() if not k] == [61, 62]
-    assert quality_signals(documents([])).count() == 0
+    assert judge(measure(documents([]))).count() == 0
 
 
 def test_distance_of_histograms(spark):
