@@ -9,15 +9,17 @@ memory stays a small multiple of one slice plus eight bytes per word.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
-SLICE_BYTES = 1 << 21
-BATCH_BYTES = 1 << 23
+SLICE_BYTES = 1 << 19
+BATCH_BYTES = 1 << 21
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -98,13 +100,13 @@ class WordHasher:
 def text_batches(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Consecutive rows holding about BATCH_BYTES of encoded text each; a null text has no bytes."""
     for batch in batches:
-        encoded = [b"" if t is None else t for t in batch.column(text).cast(pa.large_binary()).to_pylist()]
-        start, size = 0, 0
-        for i, data in enumerate(encoded):
-            size += len(data)
-            if size >= BATCH_BYTES or i == len(encoded) - 1:
-                yield batch.slice(start, i + 1 - start), encoded[start : i + 1]
-                start, size = i + 1, 0
+        column = batch.column(text).cast(pa.large_binary())
+        sizes = pa.compute.fill_null(pa.compute.binary_length(column), 0).to_numpy()
+        part = np.cumsum(sizes) // BATCH_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows] if batch.num_rows else []
+        for start, end in pairwise(cuts):
+            encoded = [b"" if t is None else t for t in column.slice(start, end - start).to_pylist()]
+            yield batch.slice(start, end - start), encoded
 
 
 def hashed_batches(batches: Iterable[pa.RecordBatch], text: str = "text"):
