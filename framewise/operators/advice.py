@@ -8,6 +8,8 @@ mean.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +75,7 @@ def imputation_advice(df: DataFrame, ordered: bool = False) -> DataFrame:
     diag = imputation_diagnostics(df)
     numeric_types = ("tinyint", "smallint", "int", "bigint", "float", "double")
     is_num = F.col("dtype").isin(*numeric_types) | F.col("dtype").startswith("decimal")
-    all_missing = F.col("pct_missing") >= 100.0
+    all_missing = F.col("n_unique") == 0
     skewed = F.abs(F.col("skewness")) > SKEW_LIMIT
     method = (
         F.when(all_missing, F.lit("constant"))
@@ -93,16 +95,17 @@ def imputation_advice(df: DataFrame, ordered: bool = False) -> DataFrame:
     return diag.select("*", method.alias("method"), reason.alias("reason"))
 
 
-def impute_by_advice(df: DataFrame, number: float = 0, text: str = "MISSING") -> DataFrame:
+def impute_by_advice(
+    df: DataFrame, number: float = 0, text: str = "MISSING", as_double: Sequence[str] = ()
+) -> DataFrame:
     """Fill every column with gaps by its advised method.
 
-    Numeric columns with gaps become double; other types are kept.  All
+    Numeric columns with gaps become double, and so do those in ``as_double``
+    whether or not they have gaps; other types are kept.  All
     statistics come from the present values of the whole table, in one
     statistics row that is broadcast.
     """
     advice = {r["column_name"]: r["method"] for r in imputation_advice(df).select("column_name", "method").collect()}
-    if not advice:
-        return df
     nums = [c for c in advice if kind_of(dtype_of(df, c)) == NUMERIC]
     stats_cols = []
     if nums:
@@ -123,7 +126,7 @@ def impute_by_advice(df: DataFrame, number: float = 0, text: str = "MISSING") ->
     for c in df.columns:
         m = advice.get(c)
         if m is None:
-            out.append(col(c))
+            out.append(present_double(df, c).alias(c) if c in as_double else col(c))
             continue
         kind = kind_of(dtype_of(df, c))
         if kind == NUMERIC:

@@ -17,7 +17,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from framewise.functions.columns import (
     NUMERIC,
@@ -30,6 +29,7 @@ from framewise.functions.columns import (
     present_double,
     require_columns,
 )
+from framewise.functions.positions import with_positions
 from framewise.functions.quantiles import approx_quantiles, exact_quantiles, unpivot_present
 from framewise.operators.profile import frequencies
 
@@ -128,33 +128,13 @@ def _order_fill(
     require_columns(df, columns)
     if not columns:
         return df
-    key = col(order_by)
-    dtype = dtype_of(df, order_by)
-    if isinstance(dtype, T.TimestampNTZType):
-        # Local date-times: count microseconds without any time-zone shift.
-        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        keynum = F.timestamp_diff("MICROSECOND", epoch, key)
-    elif isinstance(dtype, T.TimestampType):
-        keynum = F.unix_micros(key)
-    elif isinstance(dtype, T.DateType):
-        keynum = F.unix_date(key)
-    else:
-        keynum = key
-    keynum = keynum.cast("double")
-
-    stats = df.agg(
-        F.min(keynum).alias("_kmin"),
-        F.max(keynum).alias("_kmax"),
-        F.count(F.lit(1)).alias("_rows"),
-    ).select(
-        "_kmin",
-        ((F.col("_kmax") - F.col("_kmin") + 1) / F.greatest(F.ceil(F.col("_rows") / F.lit(rows_per_bucket)), F.lit(1))).alias("_kw"),
-    )
+    # Buckets are cut by position, so each holds as many rows, however uneven the keys.
+    placed = with_positions(df, [order_by], "_key")
     chosen = set(columns)
-    base = df.crossJoin(F.broadcast(stats)).select(
+    base = placed.select(
         *[present(df, c).alias(c) if c in chosen else col(c) for c in df.columns],
-        F.floor((keynum - F.col("_kmin")) / F.col("_kw")).alias("_bucket"),
-        keynum.alias("_key"),
+        F.call_function("div", F.col("_key"), F.lit(rows_per_bucket)).alias("_bucket"),
+        "_key",
     )
 
     # Both directions use a running frame (unbounded preceding to current row),

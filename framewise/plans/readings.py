@@ -104,7 +104,8 @@ def fill_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advised_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gap filled by its column's advised method."""
-    return advice.impute_by_advice(readings(spark, data_dir))
+    measures = ["temperature", "humidity", "pressure", "battery_pct"]
+    return advice.impute_by_advice(readings(spark, data_dir), as_double=measures)
 
 
 # Reference SQL (DuckDB, view ``readings``), used by the tests.  NaN is folded into NULL.

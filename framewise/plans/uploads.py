@@ -30,7 +30,8 @@ def _numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column types, record counts and missing counts of every uploaded file."""
-    types = U.column_types(U.cells(lines(spark, data_dir)))
+    records = lines(spark, data_dir)
+    types = U.column_types(U.cells(records), U.headers(records))
     return types.select("upload_id", "column_position", "column_name", "column_type", "n_rows", "n_missing").orderBy(
         "upload_id", "column_position"
     )
@@ -70,13 +71,16 @@ def text_profile_by_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_records_by_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: records repeating an earlier record (parsed fields, missing equal to missing) and their share."""
-    recs = U.records(lines(spark, data_dir))
+    uploaded = lines(spark, data_dir)
+    recs = U.records(uploaded)
     keyed = recs.select("upload_id", U.normalized_fields(F.col("fields")).alias("_key"))
     counts = keyed.groupBy("upload_id", "_key").agg(F.count(F.lit(1)).alias("_n"))
     per = counts.groupBy("upload_id").agg(
         F.sum(F.col("_n") - 1).cast("long").alias("total_duplicates"),
         F.count_if(F.col("_n") == 1).cast("long").alias("unique_rows"),
     )
+    files = U.headers(uploaded).select("upload_id")
+    per = files.join(per, "upload_id", "left").fillna(0, ["total_duplicates", "unique_rows"])
     pct = F.rint(F.try_divide(F.col("total_duplicates") * 1000.0, F.col("total_duplicates") + F.col("unique_rows"))) / 10.0
     return per.select("upload_id", "total_duplicates", "unique_rows", pct.alias("pct_duplicates")).orderBy("upload_id")
 
@@ -103,7 +107,8 @@ def chart_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     columns a bar chart; both kinds a box or violin plot by category.  Boolean
     columns take no part.
     """
-    types = U.column_types(U.cells(lines(spark, data_dir)))
+    records = lines(spark, data_dir)
+    types = U.column_types(U.cells(records), U.headers(records))
     is_num = F.col("column_type").isin(U.BIGINT, U.DOUBLE)
     is_text = F.col("column_type") == U.STRING
     per = types.groupBy("upload_id").agg(

@@ -30,8 +30,8 @@ MISSING_TOKENS = [
 TRUE_TEXTS = ["True", "TRUE", "true"]
 FALSE_TEXTS = ["False", "FALSE", "false"]
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # One field and its trailing comma: a quoted field (doubled quotes inside) or
 # an unquoted run without commas.  Possessive quantifiers keep long fields cheap.
 FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -90,13 +90,19 @@ def cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def column_types(cell_rows: DataFrame) -> DataFrame:
-    """(upload_id, column_position, column_name, column_type, n_rows, n_missing, n_present) per file and column."""
+def column_types(cell_rows: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    """(upload_id, column_position, column_name, column_type, n_rows, n_missing, n_present) per file and column.
+
+    With ``heads`` (from ``headers``), files without any data record are listed too.
+    """
+    if heads is not None:
+        blank = heads.select("upload_id", F.lit(None).cast("int").alias("line_no"), F.posexplode("names").alias("column_position", "column_name"))
+        cell_rows = cell_rows.unionByName(blank.withColumns({"field": F.lit(None).cast("string"), "missing": F.lit(None).cast("boolean")}))
     f = F.col("field")
     present = ~F.col("missing")
     is_int = f.rlike(INTEGER_PATTERN) & F.expr("try_cast(field AS BIGINT)").isNotNull()
     agg = cell_rows.groupBy("upload_id", "column_position", "column_name").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+        F.count("line_no").alias("n_rows"),
         F.count_if(F.col("missing")).alias("n_missing"),
         F.count_if(present).alias("n_present"),
         F.count_if(present & is_int).alias("_n_int"),
