@@ -117,11 +117,9 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = 800, max_bytes
 
 def score(docs: DataFrame, network: Network) -> DataFrame:
     """(doc_id, score) of every row of ``docs`` (doc_id, text); a null text counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(network)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [shared.value.score((t or "").encode()) for t in batch.column("text").to_pylist()]
+            scores = [network.score((t or "").encode()) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
