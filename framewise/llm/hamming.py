@@ -59,7 +59,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, segments: int = 4) ->
             "query", F.posexplode(F.array(*[segment(F.col("query"), i, width) for i in range(segments)])).alias("part", "value")
         ).select("query", "part", "value", F.explode(F.split(F.lit(masks), ",").cast("array<bigint>")).alias("mask"))
         wanted = wanted.select("query", "part", F.col("value").bitwiseXOR(F.col("mask")).alias("value"))
-        met = wanted.join(index, ["part", "value"])
+        # Small before its values are varied, this side is too large to broadcast after that.
+        met = wanted.hint("merge").join(index, ["part", "value"])
         # A pair meets in several segments: it counts in the first of those that differ least.
         apart = [F.bit_count(segment(F.col("query").bitwiseXOR(F.col("code")), i, width)) for i in range(segments)]
         nearest = F.array_position(F.array(*apart), F.array_min(F.array(*apart))) - 1
