@@ -126,17 +126,25 @@ def _keep_every_column(result: DataFrame, columns: Sequence[str], df: DataFrame)
     return names.join(result, "column_name", "left").orderBy(column_order(columns))
 
 
+def _described(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
+    """The named columns, of any kind, or else every text column."""
+    if columns is None:
+        return text_columns(df, None)
+    require_columns(df, columns)
+    return list(columns)
+
+
 def categorical_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """(column_name, n_unique, top) per text column; top ties go to the smallest value."""
-    columns = text_columns(df, columns)
+    """(column_name, n_unique, top) per text or named column; top ties go to the smallest value."""
+    columns = _described(df, columns)
     summary = frequency_summary(frequencies(df, columns))
     out = _keep_every_column(summary, columns, df)
     return out.select("column_name", F.coalesce("n_unique", F.lit(0)).cast("long").alias("n_unique"), "top")
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """(column_name, n, n_unique, top, freq) per text column."""
-    columns = text_columns(df, columns)
+    """(column_name, n, n_unique, top, freq) per text or named column."""
+    columns = _described(df, columns)
     summary = frequency_summary(frequencies(df, columns))
     out = _keep_every_column(summary, columns, df)
     return out.select(

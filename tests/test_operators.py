@@ -157,3 +157,11 @@ def test_grouped_histograms_match_numpy(spark):
             continue
         counts, _ = np.histogram(vals, bins=len(part), range=(vals.min(), vals.max()))
         assert [r["n"] for r in part] == list(counts)
+
+
+def test_named_columns_of_any_kind_have_a_mode(spark):
+    from framewise.operators.profile import categorical_profile, describe_categorical
+
+    df = spark.createDataFrame([(10, True), (9, True), (9, False), (10, None)], "age int, member boolean")
+    assert [tuple(r) for r in categorical_profile(df, ["age"]).collect()] == [("age", 2, "9")]
+    assert [tuple(r) for r in describe_categorical(df, ["member"]).collect()] == [("member", 3, 2, "true", 2)]
