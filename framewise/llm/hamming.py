@@ -1,16 +1,20 @@
 """Exact nearest neighbours among binary codes by multi-index hashing.
 
-A code is cut into segments, and the index holds each code once under each
-segment's value.  If two codes differ in at most m(s+1)-1 bits, one of their m
-segments differs in at most s.  So the search looks up each query's segments
-with 0 changed bits, then 1, then 2, and a query is settled as soon as its k-th
-verified distance lies within what has been covered.  Equal codes are searched once.
+Codes and queries are dealt into blocks, and every block of queries meets every
+block of codes in one task.  There, a code is cut into segments and listed under
+each segment's value.  If two codes differ in at most m(s+1)-1 bits, one of their
+m segments differs in at most s.  So a query looks up its segments with 0 changed
+bits, then 1, then 2, and is settled for the block as soon as its k-th verified
+distance lies within what has been covered.  Only the nearest codes of each block
+leave the task.  Equal codes are searched once.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,56 +33,90 @@ def sign_code(vector: Column) -> Column:
     return F.when((F.size(vector) == CODE_BITS) & ~F.exists(vector, lambda x: x.isNull()), code)
 
 
-def segment(code: Column, i: int, width: int) -> Column:
-    return F.shiftrightunsigned(code, i * width).bitwiseAND(F.lit((1 << width) - 1).cast("long"))
-
-
-def top_k(vectors: DataFrame, queries: DataFrame, k: int, segments: int = 4) -> DataFrame:
+class SegmentIndex:
+    """Codes listed under the values of their segments."""
+
+    def __init__(self, codes: np.ndarray, ids: np.ndarray, segments: int) -> None:
+        self.codes, self.ids, self.segments = codes, ids, segments
+        self.width = CODE_BITS // segments
+        self.masks = [np.array([sum(1 << b for b in bits) for bits in combinations(range(self.width), n)]) for n in range(self.width + 1)]
+        self.order, self.starts = [], []
+        for i in range(segments):
+            values = self.segment(codes, i)
+            self.order.append(np.argsort(values, kind="stable"))
+            self.starts.append(np.concatenate([[0], np.cumsum(np.bincount(values, minlength=1 << self.width))]))
+
+    def segment(self, codes: np.ndarray, i: int) -> np.ndarray:
+        return ((codes >> np.uint64(i * self.width)) & np.uint64((1 << self.width) - 1)).astype(np.int64)
+
+    def listed(self, i: int, values: np.ndarray) -> np.ndarray:
+        """Places of the codes whose segment ``i`` has one of ``values``."""
+        first = self.starts[i][values]
+        counts = self.starts[i][values + 1] - first
+        shift = np.repeat(first - np.cumsum(counts) + counts, counts)
+        return self.order[i][shift + np.arange(len(shift))]
+
+    def near(self, query: np.uint64, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and distances of codes among which are the nearest that hold over ``k`` ids, if there are as many."""
+        met = np.zeros(len(self.codes), bool)
+        for radius, masks in enumerate(self.masks):
+            for i in range(self.segments):
+                met[self.listed(i, self.segment(query, i) ^ masks)] = True
+            places = np.flatnonzero(met)
+            distances = np.bitwise_count(self.codes[places] ^ query)
+            covered = distances <= self.segments * (radius + 1) - 1
+            if self.ids[places[covered]].sum() > k:
+                return places[covered], distances[covered]
+            if len(places) == len(self.codes):
+                break
+        return places, distances
+
+
+def nearest_in_block(k: int, segments: int):
+    """Function of a table of queries and a table of codes: the k + 1 nearest codes of each query."""
+
+    def run(queries: pa.Table, codes: pa.Table) -> pa.Table:
+        found = []
+        if codes.num_rows:
+            code, first_id, ids = (codes.column(c).to_numpy() for c in ("code", "first_id", "ids"))
+            index = SegmentIndex(code.view(np.uint64), ids, segments)
+            for query in queries.column("query").to_numpy():
+                places, distances = index.near(query.view(np.uint64), k)
+                best = np.lexsort((first_id[places], distances))[: k + 1]
+                places = places[best]
+                found.append((np.full(len(places), query), code[places], first_id[places], distances[best].astype(np.int32)))
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.empty(0, t) for t in ("i8", "i8", "i8", "i4")]
+        return pa.table(dict(zip(("query", "code", "first_id", "distance"), columns, strict=True)))
+
+    return run
+
+
+def top_k(vectors: DataFrame, queries: DataFrame, k: int, segments: int = 4, block_codes: int = 1 << 13) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` (id, code) to each row of ``queries`` (id, code).
 
     Returns query_id, rank (from 1), neighbour_id and distance in bits, nearest first
     and ties by smaller id.  A query's own id is no neighbour of it.  Rows with a
     null id or code are left out; repeated rows count once; with fewer than ``k``
-    other ids, all are returned.  Segments of about log2(rows) bits work best.
+    other ids, all are returned.  Blocks hold about ``block_codes`` distinct codes.
     """
-    width = CODE_BITS // segments
-    vectors = vectors.where("id is not null and code is not null").distinct()
-    queries = queries.where("id is not null and code is not null").distinct()
+    vectors = vectors.where("id is not null and code is not null").select("id", "code").distinct()
+    queries = queries.where("id is not null and code is not null").select("id", "code").distinct()
     # No more than k + 1 ids of one code can matter to a query.
     by_id = Window.partitionBy("code").orderBy("id")
     members = staged(vectors.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k + 1), "members")
     codes = members.groupBy("code").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("ids"))
-    values = F.array(*[segment(F.col("code"), i, width) for i in range(segments)])
-    index = staged(codes.select("*", F.posexplode(values).alias("part", "value")), "index")
-
-    still_open = staged(queries.select(F.col("code").alias("query")).distinct(), "open")
-    best, settled = None, []
-    for radius in range(width + 1):
-        masks = ",".join(str(sum(1 << b for b in bits)) for bits in combinations(range(width), radius))
-        wanted = still_open.select(
-            "query", F.posexplode(F.array(*[segment(F.col("query"), i, width) for i in range(segments)])).alias("part", "value")
-        ).select("query", "part", "value", F.explode(F.split(F.lit(masks), ",").cast("array<bigint>")).alias("mask"))
-        wanted = wanted.select("query", "part", F.col("value").bitwiseXOR(F.col("mask")).alias("value"))
-        # Small before its values are varied, this side is too large to broadcast after that.
-        met = wanted.hint("merge").join(index, ["part", "value"])
-        # A pair meets in several segments: it counts in the first of those that differ least.
-        apart = [F.bit_count(segment(F.col("query").bitwiseXOR(F.col("code")), i, width)) for i in range(segments)]
-        nearest = F.array_position(F.array(*apart), F.array_min(F.array(*apart))) - 1
-        met = met.where((F.array_min(F.array(*apart)) == radius) & (F.col("part") == nearest))
-        met = met.select("query", "code", "first_id", "ids", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
-        found = met if best is None else met.unionByName(best.join(still_open, "query", "left_semi"))
-        order = Window.partitionBy("query").orderBy("distance", "first_id")
-        best = staged(found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1).drop("place"), "best")
-        covered = segments * (radius + 1) - 1
-        done = best.where(F.col("distance") <= covered).groupBy("query").agg(F.sum("ids").alias("ids")).where(F.col("ids") > k)
-        done = done.select("query") if radius < width else still_open
-        settled.append(best.join(done, "query", "left_semi"))
-        still_open = staged(still_open.join(done, "query", "left_anti"), "open")
-        if still_open.isEmpty():
-            break
-    nearest = settled[0]
-    for more in settled[1:]:
-        nearest = nearest.unionByName(more)
+    asked = queries.select(F.col("code").alias("query")).distinct()
+
+    code_blocks, query_blocks = (1 + table.count() // block_codes for table in (codes, asked))
+    code_block, query_block = F.pmod(F.xxhash64("code"), F.lit(code_blocks)), F.pmod(F.xxhash64("query"), F.lit(query_blocks))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    dealt_codes = codes.select("*", code_block.alias("code_block"), every(query_blocks).alias("query_block"))
+    dealt_queries = asked.select("*", query_block.alias("query_block"), every(code_blocks).alias("code_block"))
+    blocks = ["code_block", "query_block"]
+    met = dealt_queries.groupBy(*blocks).cogroup(dealt_codes.groupBy(*blocks))
+    found = met.applyInArrow(nearest_in_block(k, segments), "query long, code long, first_id long, distance int")
+    order = Window.partitionBy("query").orderBy("distance", "first_id")
+    nearest = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
 
     ranked = Window.partitionBy("query").orderBy("distance", "id")
     rows = nearest.select("query", "code", "distance").join(members.select("code", "id"), "code")

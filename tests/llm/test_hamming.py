@@ -5,8 +5,8 @@ import pytest
 from framewise.llm.hamming import sign_code, top_k
 
 
-@pytest.mark.parametrize(("segments", "k"), [(4, 5), (8, 3)])
-def test_neighbours_equal_a_search_of_all_pairs(spark, segments, k):
+@pytest.mark.parametrize(("segments", "k", "block_codes"), [(4, 5, 8192), (8, 3, 60)])
+def test_neighbours_equal_a_search_of_all_pairs(spark, segments, k, block_codes):
     rng = random.Random(segments)
     centres = [rng.getrandbits(64) for _ in range(6)]
     codes = {}
@@ -19,7 +19,7 @@ def test_neighbours_equal_a_search_of_all_pairs(spark, segments, k):
     signed = {i: c - 2**64 if c >= 2**63 else c for i, c in codes.items()}
     vectors = spark.createDataFrame([*signed.items(), (5, signed[5]), (None, 1), (999, None)], "id long, code long")
     got = {}
-    for r in top_k(vectors, vectors.where("id % 20 = 0"), k, segments).collect():
+    for r in top_k(vectors, vectors.where("id % 20 = 0"), k, segments, block_codes).collect():
         got.setdefault(r.query_id, []).append((r["rank"], r.distance, r.neighbour_id))
     assert sorted(got) == list(range(0, 360, 20))
     for q, rows in got.items():
