@@ -66,10 +66,20 @@ def poisson_weights(keys: np.ndarray, counts: np.ndarray, replicates: int, seed:
     return out
 
 
-def bootstrap_partials(replicates: int, seed: int, chunk: int = 2048):
-    """mapInPandas function: (x, y, c, key) rows -> per-(x, replicate) sums of weights and weighted values."""
+def bootstrap_partials(replicates: int, seed: int, chunk: int = 2048, held_groups: int = 1000):
+    """mapInPandas function: (x, y, c, key) rows -> per-(x, replicate) sums of weights and weighted values.
+
+    Sums are kept for the whole partition and handed on at its end, or whenever
+    they cover ``held_groups`` values of x, which bounds their memory.
+    """
+
+    def table(sums):
+        totals = np.concatenate(list(sums.values()), axis=1)
+        replicate = np.tile(np.arange(replicates, dtype=np.int32), len(sums))
+        return pd.DataFrame({"x": np.repeat(np.array(list(sums), dtype=object), replicates), "b": replicate, "sw": totals[0], "sy": totals[1]})
 
     def run(batches):
+        sums = {}
         for pdf in batches:
             for start in range(0, len(pdf), chunk):
                 part = pdf.iloc[start : start + chunk]
@@ -77,15 +87,13 @@ def bootstrap_partials(replicates: int, seed: int, chunk: int = 2048):
                 w = poisson_weights(part["key"].to_numpy(), part["c"].to_numpy(), replicates, seed)
                 onehot = np.zeros((len(cats), len(part)))
                 onehot[codes, np.arange(len(part))] = 1.0
-                sw = onehot @ w
-                sy = onehot @ (w * part["y"].to_numpy()[:, None])
-                yield pd.DataFrame(
-                    {
-                        "x": np.repeat(np.asarray(cats, dtype=object), replicates),
-                        "b": np.tile(np.arange(replicates, dtype=np.int32), len(cats)),
-                        "sw": sw.ravel(),
-                        "sy": sy.ravel(),
-                    }
-                )
+                both = np.stack([onehot @ w, onehot @ (w * part["y"].to_numpy()[:, None])], axis=1)
+                for cat, added in zip(cats, both):
+                    sums[cat] = sums[cat] + added if cat in sums else added
+                if len(sums) >= held_groups:
+                    yield table(sums)
+                    sums = {}
+        if sums:
+            yield table(sums)
 
     return run

@@ -63,20 +63,29 @@ def _bin_index(x: Column) -> Column:
 
 
 def histogram_by(
-    long: DataFrame, keys: Sequence[str], value: str = "v", exact: bool = True, accuracy: int | None = None
+    long: DataFrame,
+    keys: Sequence[str],
+    value: str = "v",
+    exact: bool = True,
+    accuracy: int | None = None,
+    few_groups: bool | None = None,
 ) -> DataFrame:
     """Histogram per group of a long table of present values: keys + (bin, bin_lo, bin_hi, n).
 
     Empty bins are kept: the bin list comes from ``sequence(0, k − 1)`` per
-    group, left-joined with the counts.
+    group, left-joined with the counts.  ``few_groups`` says that the schema
+    bounds the number of groups, so their bin layouts are broadcast.
     """
     keys = list(keys)
-    fn = exact_quantiles if exact else approx_quantiles
-    qs = fn(long, keys, value, [("q1", 0.25), ("q3", 0.75)], accuracy)
+    quartiles = [("q1", 0.25), ("q3", 0.75)]
+    if exact:
+        qs = exact_quantiles(long, keys, value, quartiles, accuracy, few_groups)
+    else:
+        qs = approx_quantiles(long, keys, value, quartiles, accuracy)
     mm = long.groupBy(*keys).agg(F.min(col(value)).alias("min"), F.max(col(value)).alias("max"))
     stats = bin_layout(null_safe_join(qs, mm, keys) if keys else qs.crossJoin(mm))
     layout = stats.where(F.col("n") > 0).select(*keys, "_k", "_lo", "_hi")
-    joined = null_safe_join(long.select(*keys, col(value).alias("_x")), layout, keys)
+    joined = null_safe_join(long.select(*keys, col(value).alias("_x")), layout, keys, broadcast_right=bool(few_groups))
     counts = joined.groupBy(*keys, _bin_index(F.col("_x")).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     bins = layout.select(*keys, "_k", "_lo", "_hi", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_k") - 1)).alias("bin"))
     bins = bins.select(*keys, "bin", _edge(F.col("bin")).alias("bin_lo"), _edge(F.col("bin") + 1).alias("bin_hi"))
@@ -123,7 +132,8 @@ def box_stats(df: DataFrame, columns: Sequence[str], group: str | None = None) -
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lf"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_uf"),
     )
-    joined = null_safe_join(long, fences, keys)
+    # Without a group there is one row of fences per column.
+    joined = null_safe_join(long, fences, keys, broadcast_right=group is None)
     v = F.col("v")
     ext = joined.groupBy(*keys).agg(
         F.min(F.when(v >= F.col("_lf"), v)).alias("_wlo"),
@@ -217,11 +227,12 @@ def mean_bootstrap_ci(
     df: DataFrame,
     x: str,
     y: str,
+    hue: str | None = None,
     replicates: int = 1000,
     level: float = 0.95,
     seed: int = 0,
 ) -> DataFrame:
-    """(x, n, mean, ci_lo, ci_hi): percentile bootstrap of each category mean.
+    """(x, [hue,] n, mean, ci_lo, ci_hi): percentile bootstrap of the mean per category (and hue).
 
     A Poisson bootstrap: every row gets an independent Poisson(1) weight per
     replicate.  Spark first reduces the rows to (category, value, count) with
@@ -231,14 +242,18 @@ def mean_bootstrap_ci(
     Spark, and the work grows with the number of distinct values rather than
     rows.  Categories with one row get NULL bounds.
     """
-    require_columns(df, [x, y])
-    kept = _drop_missing(df, [x, y])
-    base = kept.select(present(kept, x).cast("string").alias("x"), present_double(kept, y).alias("y"))
-    freq = base.groupBy("x", "y").agg(F.count(F.lit(1)).alias("c"))
+    used = [x, y] + ([hue] if hue else [])
+    require_columns(df, used)
+    kept = _drop_missing(df, used)
+    keys = ["x"] + (["hue"] if hue else [])
+    named = [present(kept, c).alias(k) for c, k in zip([x, hue], keys)]
+    base = kept.select(*named, present_double(kept, y).alias("y"))
+    # The group as text, so that x and hue keep their types.
+    freq = base.groupBy(*keys, "y").agg(F.count(F.lit(1)).alias("c")).withColumn("_group", F.to_json(F.struct(*keys)))
     # Spread the distinct values over every core: the adaptive planner would
     # otherwise pack a small frequency table into one Python task.
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    keyed = freq.select("x", "y", "c", F.xxhash64("x", "y").alias("key")).repartition(parallelism)
+    keyed = freq.select(F.col("_group").alias("x"), "y", "c", F.xxhash64("_group", "y").alias("key")).repartition(parallelism)
     schema = T.StructType(
         [
             T.StructField("x", T.StringType()),
@@ -250,15 +265,15 @@ def mean_bootstrap_ci(
     partial = keyed.mapInPandas(bootstrap_partials(replicates, seed), schema)
     reps = partial.groupBy("x", "b").agg(F.sum("sw").alias("sw"), F.sum("sy").alias("sy")).where(F.col("sw") > 0)
     alpha = (1.0 - level) / 2.0
-    ci = reps.groupBy("x").agg(F.percentile(F.col("sy") / F.col("sw"), [alpha, 1.0 - alpha]).alias("_ci"))
-    stats = freq.groupBy("x").agg(F.sum("c").alias("n"), (F.sum(F.col("y") * F.col("c")) / F.sum("c")).alias("mean"))
-    out = stats.join(ci, "x", "left")
+    ci = reps.groupBy(F.col("x").alias("_group")).agg(F.percentile(F.col("sy") / F.col("sw"), [alpha, 1.0 - alpha]).alias("_ci"))
+    stats = freq.groupBy(*keys, "_group").agg(F.sum("c").alias("n"), (F.sum(F.col("y") * F.col("c")) / F.sum("c")).alias("mean"))
+    out = stats.join(ci, "_group", "left")
     ok = F.col("n") >= 2
     return out.select(
-        "x", F.col("n").cast("long"), "mean",
+        *keys, F.col("n").cast("long"), "mean",
         F.when(ok, F.col("_ci")[0]).alias("ci_lo"),
         F.when(ok, F.col("_ci")[1]).alias("ci_hi"),
-    ).orderBy("x")
+    ).orderBy(*reversed(keys))
 
 
 # ---------------------------------------------------------------- violin

@@ -53,8 +53,12 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for i, a in enumerate(columns)
         for b in columns[i:]
     ]
-    long = df.select(F.inline(F.array(*pairs)))
-    m = long.groupBy("column_x", "column_y").agg(
+    return mirrored_correlations(df.select(F.inline(F.array(*pairs))))
+
+
+def mirrored_correlations(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys, column_x, column_y, n, r) from the values x and y of every upper-triangle pair, mirrored."""
+    m = pairs.groupBy(*keys, "column_x", "column_y").agg(
         F.regr_count("y", "x").alias("n"),
         F.regr_sxy("y", "x").alias("sxy"),
         F.regr_sxx("y", "x").alias("sxx"),
@@ -64,8 +68,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     r = F.when(diagonal, F.when((F.col("n") >= 2) & (F.col("sxx") > 0), F.lit(1.0))).otherwise(
         _r(F.col("n"), F.col("sxy"), F.col("sxx"), F.col("syy"))
     )
-    upper = m.select("column_x", "column_y", F.col("n").cast("long").alias("n"), r.alias("r"))
+    upper = m.select(*keys, "column_x", "column_y", F.col("n").cast("long").alias("n"), r.alias("r"))
     lower = upper.where(~diagonal).select(
-        F.col("column_y").alias("column_x"), F.col("column_x").alias("column_y"), "n", "r"
+        *keys, F.col("column_y").alias("column_x"), F.col("column_x").alias("column_y"), "n", "r"
     )
     return upper.unionByName(lower)

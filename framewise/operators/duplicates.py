@@ -59,7 +59,8 @@ def drop_duplicated(
     ``order_by``.  ``keys=None`` means every column except ``order_by``.
     """
     keys = _keys(df, keys, exclude=[order_by] if order_by else [])
-    rest = [c for c in df.columns if c not in keys]
+    # Grouping turns -0.0 into 0.0, so fractional keys are carried along as they are.
+    rest = [c for c in df.columns if c not in keys or is_float(dtype_of(df, c))]
     payload = F.struct(*[col(c).alias(c) for c in rest]) if rest else F.lit(None)
     if keep == "none":
         grouped = df.groupBy(*[col(k) for k in keys]).agg(

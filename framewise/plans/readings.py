@@ -84,7 +84,7 @@ def scaling_comparison(df: DataFrame, columns: list[str], method: str) -> DataFr
     before = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit("before").alias("stage"), present_double(df, c).alias("v")) for c in columns])))
     after = scaled.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit("after").alias("stage"), F.col(c).alias("v")) for c in columns])))
     long = before.unionByName(after).where(F.col("v").isNotNull())
-    return charts.histogram_by(long, ["column_name", "stage"], "v")
+    return charts.histogram_by(long, ["column_name", "stage"], "v", few_groups=True)
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

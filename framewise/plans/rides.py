@@ -111,6 +111,11 @@ def fare_by_vehicle_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.bar_stats(rides(spark, data_dir), "vehicle_type", "fare", order_by="row_no")
 
 
+def fare_by_passengers_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare per passenger count, in ascending order of the count."""
+    return charts.bar_stats(rides(spark, data_dir), "passengers", "fare", order_by="row_no")
+
+
 def fare_by_vehicle_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% bootstrap interval of the mean fare per vehicle type (1,000 resamples)."""
     return charts.mean_bootstrap_ci(rides(spark, data_dir), "vehicle_type", "fare")
@@ -481,3 +486,8 @@ UNION ALL SELECT 'numeric', column_name, 'std', round_even(std, 2), NULL FROM nu
 UNION ALL SELECT 'categorical', column_name, 'n_unique', n_unique::DOUBLE, NULL FROM cat
 UNION ALL SELECT 'categorical', column_name, 'top', NULL, top FROM cat
 """
+
+FARE_BY_PASSENGERS_BARS_SQL = """
+SELECT (row_number() OVER (ORDER BY passengers) - 1)::INTEGER AS position, passengers AS x, count(*) AS n, avg(fare) AS mean
+FROM rides WHERE passengers IS NOT NULL AND fare IS NOT NULL AND NOT isnan(fare) GROUP BY passengers
+"""

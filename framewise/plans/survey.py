@@ -84,6 +84,11 @@ def income_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.outlier_flags(responses(spark, data_dir), "income", "iqr", row_id="row_no")
 
 
+def robust_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of age and income before and after robust scaling."""
+    return scaling_comparison(responses(spark, data_dir), ["age", "income"], "robust")
+
+
 def robust_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age and income scaled by median and IQR, keyed by row_no."""
     return scale.scale_robust(responses(spark, data_dir).select("row_no", "age", "income"), ["age", "income"])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from framewise.functions.columns import round_half_even
 from framewise.functions.positions import with_positions
 from framewise.functions.quantiles import exact_quantiles, null_safe_join
+from framewise.operators.correlation import mirrored_correlations
 from framewise.sources import uploads as U
 from framewise.sources.tables import read_table, work_dir
 
@@ -224,3 +225,19 @@ def text_shares_by_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("upload_id", "column_name", "value", "n", pct.alias("pct")).orderBy(
         "upload_id", "column_name", F.desc("n"), "value"
     )
+
+
+def correlations_by_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise correlation of the numeric columns inside every file that has two or more (heatmap data per upload)."""
+    cells = U.cells(lines(spark, data_dir))
+    numeric = U.column_types(cells).where(F.col("column_type").isin(U.BIGINT, U.DOUBLE) & (F.col("n_present") > 0))
+    fields = cells.join(numeric.select("upload_id", "column_position"), ["upload_id", "column_position"])
+    value = F.when(~F.col("missing"), F.col("field").try_cast("double"))
+    cell = F.struct("column_position", "column_name", value.alias("v"))
+    # A record has one cell per column of its file, so these lists are short.
+    records = fields.groupBy("upload_id", "line_no").agg(F.collect_list(cell).alias("cells")).where(F.size("cells") > 1)
+    pairs = records.select("upload_id", "cells", F.explode("cells").alias("a")).select("upload_id", "a", F.explode("cells").alias("b"))
+    pairs = pairs.where("a.column_position <= b.column_position").select(
+        "upload_id", F.col("a.column_name").alias("column_x"), F.col("b.column_name").alias("column_y"), F.col("a.v").alias("x"), F.col("b.v").alias("y")
+    )
+    return mirrored_correlations(pairs, ["upload_id"])

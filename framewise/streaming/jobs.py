@@ -27,6 +27,7 @@ before the first start of a checkpoint.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,11 +58,15 @@ def _read_outputs(spark: SparkSession, state_dir: str, output: str, schema: str)
         raise
 
 
-def _latest_snapshot(spark: SparkSession, state_dir: str, output: str, schema: str) -> DataFrame:
-    """The output of the highest committed batch (snapshots rewrite the whole result)."""
-    all_batches = _read_outputs(spark, state_dir, output, schema)
-    last = all_batches.agg(F.max("batch_id").alias("_last"))
-    return all_batches.join(F.broadcast(last), F.col("batch_id") == F.col("_last")).drop("_last", "batch_id")
+def _latest_snapshot(spark: SparkSession, state_dir: str, output: str, schema: str, before: int | None = None) -> DataFrame:
+    """The output of the latest batch, or of the latest one before batch ``before``.
+
+    Snapshots rewrite the whole result, so only that batch's folder is read.
+    """
+    batches = _read_outputs(spark, state_dir, output, schema)
+    ids = {int(found[1]) for file in batches.inputFiles() if (found := re.search(r"/batch_id=(\d+)/", file))}
+    last = max((i for i in ids if before is None or i < before), default=-1)
+    return batches.where(F.col("batch_id") == last).drop("batch_id")
 
 
 def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], state_dir: str, output_mode: str = "append",
@@ -160,30 +165,46 @@ def duplicate_summary_result(spark: SparkSession, state_dir: str, key_type: str
 
 # ------------------------------------------------------------------ numeric profile
 
+MOMENTS = "column_name string, n long, mean double, m2 double"
+SAMPLE_STD = "CASE WHEN n > 1 THEN sqrt(m2 / (n - 1)) END"
+
+
+def _add_moments(values: DataFrame, state_dir: str, batch_id: int) -> None:
+    """Write count, mean and squared deviations per column_name after adding a batch's values ``v``."""
+    earlier = _latest_snapshot(values.sparkSession, state_dir, "moments", MOMENTS, before=batch_id)
+    added = values.groupBy("column_name").agg(
+        F.count("v").alias("_n"), F.avg("v").alias("_mean"), (F.var_pop("v") * F.count("v")).alias("_m2")
+    )
+    both = earlier.join(added, "column_name", "full").fillna(0)
+    n, shift = F.col("n") + F.col("_n"), F.col("_mean") - F.col("mean")
+    merged = both.select(
+        "column_name",
+        n.alias("n"),
+        (F.col("mean") + shift * (F.col("_n") / n)).alias("mean"),
+        (F.col("m2") + F.col("_m2") + shift * shift * F.col("n") * (F.col("_n") / n)).alias("m2"),
+    )
+    _write_batch(merged, state_dir, "moments", batch_id)
+
+
 def numeric_profile_stream(stream: DataFrame, columns: Sequence[str], state_dir: str) -> None:
-    """Running moments per column in the state store, plus a log of present values for exact medians."""
+    """Running moments per column, and a log of present values for exact medians, both after every batch."""
     columns = list(columns)
     pairs = [F.struct(F.lit(c).alias("column_name"), present_double(stream, c).alias("v")) for c in columns]
     long = stream.select(F.inline(F.array(*pairs))).where(F.col("v").isNotNull())
-    moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std")
-    )
-    values_state = f"{state_dir}/values"
-
-    def handle_moments(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, state_dir, "moments", batch_id)
 
-    def handle_values(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, values_state, "values", batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        values = batch.persist()
+        _write_batch(values, state_dir, "values", batch_id)
+        _add_moments(values, state_dir, batch_id)
+        values.unpersist()
 
-    run_until_caught_up(moments, handle_moments, state_dir, output_mode="complete")
-    run_until_caught_up(long, handle_values, values_state, output_mode="append")
+    run_until_caught_up(long, handle, state_dir)
 
 
 def numeric_profile_result(spark: SparkSession, state_dir: str, columns: Sequence[str]) -> DataFrame:
     """(column_name, n, mean, median, std) over everything received."""
-    moments = _latest_snapshot(spark, state_dir, "moments", "column_name string, n long, mean double, std double")
-    values = _read_outputs(spark, f"{state_dir}/values", "values", "column_name string, v double")
+    moments = _latest_snapshot(spark, state_dir, "moments", MOMENTS).withColumn("std", F.expr(SAMPLE_STD))
+    values = _read_outputs(spark, state_dir, "values", "column_name string, v double")
     med = exact_quantiles(values, ["column_name"], "v", [("median", 0.5)]).drop("n")
     names = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
     out = names.join(moments, "column_name", "left").join(med, "column_name", "left")
@@ -207,11 +228,8 @@ def ffill_stream(stream: DataFrame, order_by: str, columns: Sequence[str], state
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(col(order_by), *[present_double(batch, c).alias(c) for c in columns]).persist()
-        carries = _read_outputs(spark, state_dir, "carry", schema).where(F.col("batch_id") < batch_id)
-        last = carries.agg(F.max("batch_id").alias("_b"))
-        prev = carries.join(F.broadcast(last), F.col("batch_id") == F.col("_b")).select(
-            *[F.col(c).alias(f"_p{i}") for i, c in enumerate(columns)]
-        )
+        carry = _latest_snapshot(spark, state_dir, "carry", schema, before=batch_id)
+        prev = carry.select(*[col(c).alias(f"_p{i}") for i, c in enumerate(columns)])
         filled = impute_ffill(rows, order_by, columns)
         prev_row = prev.agg(*[F.max(f"_p{i}").alias(f"_p{i}") for i in range(len(columns))])
         out = filled.crossJoin(F.broadcast(prev_row)).select(
@@ -236,24 +254,24 @@ def ffill_result(spark: SparkSession, state_dir: str, order_by: str, columns: Se
 def dedupe_stream(stream: DataFrame, order_by: str, state_dir: str) -> None:
     """Pass on only the first copy of each row content (all columns but ``order_by``).
 
-    The state store keeps, per content, its smallest and largest ``order_by``.
+    The state store keeps, per content, its first row and its smallest and largest ``order_by``.
     A batch's new contents are those whose smallest ``order_by`` is beyond every
-    row of earlier batches (the high-water mark logged per batch); the first
-    copy is rebuilt from the key columns and that smallest ``order_by``.
+    row of earlier batches (the high-water mark logged per batch).
     """
     keys = [c for c in stream.columns if c != order_by]
     state = stream.groupBy(*[col(k) for k in keys]).agg(
-        F.min(col(order_by)).alias("_first"), F.max(col(order_by)).alias("_last")
+        F.min(col(order_by)).alias("_first"),
+        F.max(col(order_by)).alias("_last"),
+        F.min_by(F.struct(*[col(c) for c in stream.columns]), col(order_by)).alias("_row"),
     )
-    columns = stream.columns
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marks = _read_outputs(spark, state_dir, "high_water", "mark bigint").where(F.col("batch_id") < batch_id)
+        marks = _latest_snapshot(spark, state_dir, "high_water", "mark bigint", before=batch_id)
         mark = marks.agg(F.max("mark").alias("_mark"))
         touched = batch.crossJoin(F.broadcast(mark)).persist()
         new = touched.where(F.col("_mark").isNull() | (F.col("_first") > F.col("_mark")))
-        _write_batch(new.select(*[F.col("_first").alias(c) if c == order_by else col(c) for c in columns]), state_dir, "kept", batch_id)
+        _write_batch(new.select("_row.*"), state_dir, "kept", batch_id)
         hw = touched.agg(F.greatest(F.max("_last"), F.max("_mark")).alias("mark"))
         _write_batch(hw, state_dir, "high_water", batch_id)
         touched.unpersist()
@@ -270,23 +288,22 @@ def dedupe_result(spark: SparkSession, state_dir: str, schema: str) -> DataFrame
 def outlier_flags_stream(stream: DataFrame, column: str, order_by: str, state_dir: str) -> None:
     """Log each reading and keep running mean and std; flags are judged against the latest statistics."""
     x = present_double(stream, column)
-    values = stream.select(col(order_by).alias("row_no"), x.alias("value"))
-    moments = values.agg(F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
-    values_state = f"{state_dir}/values"
+    readings = stream.select(col(order_by).alias("row_no"), x.alias("value"))
 
-    def handle_moments(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, state_dir, "moments", batch_id)
-
-    def handle_values(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, values_state, "values", batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        _write_batch(rows, state_dir, "values", batch_id)
+        present = rows.where("value is not null")
+        _add_moments(present.select(F.lit(column).alias("column_name"), F.col("value").alias("v")), state_dir, batch_id)
+        rows.unpersist()
 
-    run_until_caught_up(moments, handle_moments, state_dir, output_mode="complete")
-    run_until_caught_up(values, handle_values, values_state)
+    run_until_caught_up(readings, handle, state_dir)
 
 
 def outlier_flags_result(spark: SparkSession, state_dir: str, threshold: float = 3.0) -> DataFrame:
-    moments = _latest_snapshot(spark, state_dir, "moments", "n long, mean double, std double")
-    values = _read_outputs(spark, f"{state_dir}/values", "values", "row_no bigint, value double").drop("batch_id")
+    latest = _latest_snapshot(spark, state_dir, "moments", MOMENTS)
+    moments = latest.agg(F.max("mean").alias("mean"), F.max(F.expr(SAMPLE_STD)).alias("std"))
+    values = _read_outputs(spark, state_dir, "values", "row_no bigint, value double").drop("batch_id")
     flag = F.coalesce(F.abs(F.try_divide(F.col("value") - F.col("mean"), F.col("std"))) > threshold, F.lit(False))
     return values.crossJoin(F.broadcast(moments)).select("row_no", "value", flag.alias("is_outlier"))
 

@@ -165,3 +165,18 @@ def test_named_columns_of_any_kind_have_a_mode(spark):
     df = spark.createDataFrame([(10, True), (9, True), (9, False), (10, None)], "age int, member boolean")
     assert [tuple(r) for r in categorical_profile(df, ["age"]).collect()] == [("age", 2, "9")]
     assert [tuple(r) for r in describe_categorical(df, ["member"]).collect()] == [("member", 3, 2, "true", 2)]
+
+
+def test_error_bars_keep_types_and_split_by_hue(spark):
+    rows = [(x, h, float(v)) for x in (10, 9) for h in ("p", "q") for v in range(40)]
+    df = spark.createDataFrame(rows, "x int, h string, y double")
+    got = charts.mean_bootstrap_ci(df, "x", "y", hue="h", replicates=200).collect()
+    assert [(r["x"], r["hue"], r["n"]) for r in got] == [(9, "p", 40), (10, "p", 40), (9, "q", 40), (10, "q", 40)]
+    assert all(r["ci_lo"] < r["mean"] == 19.5 < r["ci_hi"] for r in got)
+
+
+def test_removing_duplicates_keeps_negative_zero(spark):
+    df = spark.createDataFrame([(0, -0.0), (1, 1.0)], "row_id int, v double")
+    for keep in ("none", "first"):
+        kept = duplicates.drop_duplicated(df, ["v"], keep, "row_id").orderBy("row_id").collect()
+        assert [str(r["v"]) for r in kept] == ["-0.0", "1.0"]

@@ -26,6 +26,7 @@ CASES = [
     (rides.fare_boxes_by_zone, rides.FARE_BOXES_BY_ZONE_SQL),
     (rides.distance_fare_points, rides.DISTANCE_FARE_POINTS_SQL),
     (rides.fare_by_vehicle_bars, rides.FARE_BY_VEHICLE_BARS_SQL),
+    (rides.fare_by_passengers_bars, rides.FARE_BY_PASSENGERS_BARS_SQL),
     (rides.distance_fare_chart_context, rides.DISTANCE_FARE_CHART_CONTEXT_SQL),
     (rides.fare_outlier_analysis, rides.FARE_OUTLIER_ANALYSIS_SQL),
     (exports.constant_filled_csv, exports.CONSTANT_FILLED_SQL),

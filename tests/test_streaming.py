@@ -85,3 +85,17 @@ def test_numeric_profile_and_outlier_streams(spark, arrivals, tmp_path):
     df, state = _restarted(arrivals, lambda s, st: jobs.numeric_profile_stream(s, ["temperature"], st))
     r = jobs.numeric_profile_result(spark, state, ["temperature"]).collect()[0]
     assert (r["n"], r["median"]) == (5, 2.0) and r["mean"] == pytest.approx(3.6)
+
+
+def test_profile_and_flags_are_current_after_every_batch(spark, arrivals):
+    df, arrive, stream, state = arrivals
+    for i in range(2):
+        arrive(i, i + 1)
+        jobs.numeric_profile_stream(stream(), ["temperature"], state)
+        jobs.outlier_flags_stream(stream(), "temperature", "row_no", f"{state}-flags")
+        so_far = df.where(F.col("row_no") < 3 * i + 3)
+        got = jobs.numeric_profile_result(spark, state, ["temperature"]).drop("n").first()
+        assert tuple(got) == pytest.approx(tuple(profile.numeric_profile(so_far, ["temperature"], digits=None).first()))
+        flags = jobs.outlier_flags_result(spark, f"{state}-flags", threshold=1.0).where("is_outlier")
+        exp = [r[0] for r in ROWS[: 3 * i + 3] if r[2] is not None and r[2] == r[2] and got["std"] and abs(r[2] - got["mean"]) > got["std"]]
+        assert sorted(r["row_no"] for r in flags.collect()) == exp

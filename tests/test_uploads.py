@@ -140,3 +140,14 @@ def test_text_shares_by_upload(spark, folder):
         for v, n in collections.Counter(vals).items():
             exp[(uid, name, v)] = (n, float(np.rint(1000.0 * n / len(vals)) / 10))
     assert got == exp
+
+
+def test_correlations_inside_each_upload(spark, tmp_path):
+    # Made-up uploads: one with a text column and gaps, one with a single numeric column.
+    files = {1: ["a,b,note,c", "1,2,x,5", "2,4,y,5", "3,NA,z,5", "4,1,,5"], 2: ["a,note", "1,x"]}
+    rows = [(u, i, line) for u, text in files.items() for i, line in enumerate(text)]
+    spark.createDataFrame(rows, "upload_id bigint, line_no int, line string").write.parquet(f"{tmp_path}/upload_lines.parquet")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in uploads.correlations_by_upload(spark, str(tmp_path)).collect()}
+    assert len(got) == 9 and {k[0] for k in got} == {1}
+    assert got[1, "a", "a"] == (4, 1.0) and got[1, "c", "c"] == (4, None) and got[1, "a", "c"] == (4, None)
+    assert got[1, "a", "b"] == got[1, "b", "a"] == (3, pytest.approx(-0.5))
