@@ -1,9 +1,11 @@
 """Quality rules: repetition limits, then divergence from the look of a language.
 
 A document's characters by class and its commonest words form two histograms.
-Each is compared with the mean histogram of its language over the whole corpus
-by the Jensen-Shannon distance: prose lies close, markup, shouting, tables and
-word salad lie far.  Texts too short for a stable histogram pass that test.
+Each is compared with the usual histogram of its language by the Jensen-Shannon
+distance: prose lies close, markup, shouting, tables and word salad lie far.
+What is usual is told by most of the language's different texts, so neither
+copies nor one odd source move it.  Texts too short for a stable histogram pass
+that test.
 Everything is worked out per row by built-in functions.
 """
 
@@ -137,26 +139,42 @@ def measure(docs: DataFrame) -> DataFrame:
     }).drop("_words", "_rest")
 
 
+def usual_histograms(rows: DataFrame) -> DataFrame:
+    """(_language, _usual_characters, _usual_common): mean histograms of the texts near their language's median.
+
+    Texts with equal histograms count once, and texts far from the median not at
+    all: up to nearly half of a language's different texts can be odd.  Medians are
+    taken of shares in thousandths, which bounds what a language needs in memory.
+    """
+    bins = {"characters": 6, "common": len(COMMON_WORDS) + 1}
+    looks = rows.select("_language", *bins).distinct()
+    middle = F.array(*[F.percentile(F.round(F.col("characters")[i], 3), 0.5) for i in range(bins["characters"])])
+    # One short row per language; a join dealt by language would put all texts of one into one task.
+    medians = F.broadcast(looks.groupBy("_language").agg(middle.alias("_median")))
+    near = looks.join(medians, "_language").where(distance(F.col("characters"), F.col("_median")) <= FAR_CHARACTERS)
+    means = [F.array(*[F.avg(F.col(c)[i]) for i in range(n)]).alias(f"_usual_{c}") for c, n in bins.items()]
+    return near.groupBy("_language").agg(*means)
+
+
 def judge(measured: DataFrame) -> DataFrame:
     """``measured`` (from ``measure``, with lang) with base_failed, the two distances, and ``kept``.
 
     ``base_failed`` marks texts of fewer than 50 words or with over half their
     words in repeated 3-word windows.  ``kept`` is false for those and for texts
-    far from the mean histograms of their language.  A null language is a
+    far from the usual histograms of their language.  A null language is a
     language of its own.  Rows are judged one by one, so repeated rows get equal
     verdicts.  The measured table is written once, as two steps read it.
     """
     added = ["base_failed", "character_distance", "word_distance", "kept"]
     rows = staged(measured.drop(*added), "measured").withColumn("_language", F.coalesce("lang", F.lit("")))
     long_enough = (F.col("n_words") >= MIN_WORDS) & (F.col("word_chars") >= MIN_CHARACTERS)
-    bins = {"characters": 6, "common": len(COMMON_WORDS) + 1}
-    means = [F.array(*[F.avg(F.col(c)[i]) for i in range(n)]).alias(f"_usual_{c}") for c, n in bins.items()]
-    usual = rows.where(long_enough).groupBy("_language").agg(*means)
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    usual = usual_histograms(rows.where(long_enough & ~base_failed))
     characters, common = F.col("character_distance"), F.col("word_distance")
     far = (characters > FAR_CHARACTERS) | ((characters > OFF_CHARACTERS) & (common > OFF_WORDS))
     return (
         rows.join(usual, "_language", "left")
-        .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+        .withColumn("base_failed", base_failed)
         .withColumn("character_distance", distance(F.col("characters"), F.col("_usual_characters")))
         .withColumn("word_distance", distance(F.col("common"), F.col("_usual_common")))
         .withColumn("kept", ~F.col("base_failed") & ~(long_enough & F.coalesce(far, F.lit(False))))

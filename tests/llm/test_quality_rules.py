@@ -40,6 +40,16 @@ def test_text_unlike_its_language_is_rejected(spark, documents, prose):
     assert judge(measure(documents([]))).count() == 0
 
 
+def test_copies_and_an_odd_source_do_not_move_what_is_usual(spark, documents, prose):
+    # Made-up pages: a third of the rows copies one page in capitals, a few of another source are all numbers.
+    good = [" ".join(["the", "of", *prose(100)]).replace("w", "word ") + "." for _ in range(60)]
+    capitals = [" ".join(prose(100)).upper().replace("W", "SHOUTED")] * 40
+    numbers = [" ".join(w[1:] * 3 for w in prose(100)) for _ in range(20)]
+    docs = documents(good + capitals + numbers).withColumn("lang", F.lit("en"))
+    kept = {r.doc_id for r in judge(measure(docs)).where("kept").collect()}
+    assert kept == set(range(1, 61))
+
+
 def test_distance_of_histograms(spark):
     table = spark.createDataFrame([([1.0, 0.0], [0.0, 1.0]), ([0.5, 0.5], [0.5, 0.5])], "p array<double>, q array<double>")
     assert [r[0] for r in table.select(distance(table.p, table.q)).collect()] == [1.0, 0.0]
