@@ -42,26 +42,24 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def repeated_trigram_words(words: Column) -> Column:
     """Number of words in 3-word windows that occur at least twice in ``words``.
 
-    Windows are compared by hashes of 64 bits less those that number the windows.
+    Windows are compared by hashes of 64 bits.
     """
 
-    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    zero = F.lit(0).cast("long")
 
     def covered(hashes: Column) -> Column:
-        # Each number holds a window's hash above its place, so equal windows sort together.
-        size = let(F.length(F.bin(F.size(hashes))), lambda bits: F.call_function("shiftleft", one, bits))
-        found = let(size, lambda n: let(F.sort_array(F.transform(hashes, lambda h, i: h - F.pmod(h, n) + i)), lambda p: repeated(p, n)))
+        # Equal windows sort together, each with its place.
+        places = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("at")))
+        found = let(F.sort_array(places), repeated)
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), zero).otherwise(let(found, words_in))
 
-    def repeated(packed: Column, n: Column) -> Column:
+    def repeated(places: Column) -> Column:
         """Places of the windows whose neighbour in sorted order has the same hash."""
-        keys = F.transform(packed, lambda x: x - F.pmod(x, n))
 
-        def paired(k: Column) -> Column:
-            same = F.filter(packed, lambda x, i: F.get(k, i).eqNullSafe(F.get(k, i + 1)) | F.get(k, i).eqNullSafe(F.get(k, i - 1)))
-            return F.sort_array(F.transform(same, lambda x: F.pmod(x, n)))
+        def paired(x: Column, i: Column) -> Column:
+            return x["hash"].eqNullSafe(F.get(places, i + 1)["hash"]) | x["hash"].eqNullSafe(F.get(places, i - 1)["hash"])
 
-        return let(keys, paired)
+        return F.sort_array(F.transform(F.filter(places, paired), lambda x: x["at"]))
 
     def words_in(starts: Column) -> Column:
         state = F.struct(zero.alias("n"), F.lit(-3).cast("long").alias("last"))

@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from framewise.llm.quality_rules import distance, judge, measure
+from framewise.llm.quality_rules import distance, judge, measure, repeated_trigram_words, split_words
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -31,6 +31,13 @@ def test_counts_follow_their_definitions(spark, documents, prose):
         assert not (r.kept and r.base_failed)
 
 
+def test_windows_with_nearly_equal_hashes_are_told_apart(spark):
+    # The hashes of "x y 13413527" and "x y 9865567" differ in their last 18 bits only.
+    words = [f"w{i}" for i in range(1 << 17)] + "x y 13413527 x y 9865567 a b c a b c".split()
+    table = spark.createDataFrame([(" ".join(words),)], "text string")
+    assert table.select(repeated_trigram_words(split_words(table.text))).first()[0] == 6
+
+
 def test_text_unlike_its_language_is_rejected(spark, documents, prose):
     good = [" ".join(f"the {w} of" if k % 3 else w.upper() for k, w in enumerate(prose(100))) + "." for _ in range(60)]
     bad = [" ".join(w + "$%&#" for w in prose(100)), " ".join(prose(100)).upper().replace("W", "WORD!! ")]
