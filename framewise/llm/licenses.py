@@ -2,8 +2,8 @@
 
 Texts are compared as lower-case words of letters and digits.  A cheap search
 for a few keywords passes over most texts; in the others, only rules whose own
-keyword occurs are tried.  Every licence has four rules, from a machine-readable
-tag down to a bare mention of its name.  Where detections overlap, one that
+keyword occurs are tried.  There are rules for licences' names, after words that
+grant a licence or bare.  Where detections overlap, one that
 lies within another of the same or a higher rank gives way.  Everything is
 worked out per row by built-in functions.
 """
@@ -26,17 +26,29 @@ BASE_PHRASES = {
 
 L = "licen[cs]e"
 V = "(?:version |v ?)?"
-CC = "(?:cc|creative commons)(?: licen[cs]e)?"
+#: What stands before "by" in short names of Creative Commons licences, with a keyword.
+CC = (("cc by", "cc"), ("creative commons", "creative commons"), ("licen", f"(?:cc|creative commons) {L}"))
+CC_TERMS = ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")
+BY = "creative commons attribution"
+NC = (("noncommercial", "noncommercial"), ("non commercial", "non commercial"))
+SA = (("sharealike", "sharealike"), ("share alike", "share alike"))
+ND = (("noderiv", "noderiv(?:ative)?s?"), ("no deriv", "no deriv(?:ative)?s?(?: works)?"))
+END = f"(?: \\d \\d)?(?: international| unported)?(?: {L})?"
 #: label, keyword, and the licence's name as a pattern over single-spaced words.
+#: The keyword starts a word in every spelling that the pattern accepts.
 LICENSES = (
     ("mit", "mit", f"(?:mit|mit x11|mit expat) {L}"),
-    ("mit-0", "mit", "mit (?:0|no attribution)"),
+    ("mit-0", "mit 0", "mit 0"),
+    ("mit-0", "mit no attribution", "mit no attribution"),
     ("x11", "x11", f"x11 {L}"),
-    ("apache-2", "apache", f"(?:asl|apache(?: software)?(?: {L})?) {V}2(?: 0)?"),
+    ("apache-2", "apache", f"apache(?: software)?(?: {L})? {V}2(?: 0)?"),
+    ("apache-2", "asl", f"asl {V}2(?: 0)?"),
     ("apache-1.1", "apache", f"apache(?: software)?(?: {L})? {V}1 1"),
     ("apache-1.0", "apache", f"apache(?: software)?(?: {L})? {V}1 0"),
-    ("bsd-0-clause", "bsd", f"(?:0bsd|zero clause bsd|bsd zero clause)(?: {L})?"),
+    ("bsd-0-clause", "0bsd", f"0bsd(?: {L})?"),
+    ("bsd-0-clause", "bsd", f"(?:zero clause bsd|bsd zero clause)(?: {L})?"),
     ("bsd-2-clause", "bsd", f"(?:(?:simplified|freebsd|2 clause|two clause) bsd|bsd (?:2|two) clause)(?: {L})?"),
+    ("bsd-2-clause", "freebsd", f"freebsd {L}"),
     ("bsd-3-clause", "bsd", f"(?:(?:new|revised|modified|3 clause|three clause) bsd|bsd (?:3|three) clause)(?: {L})?"),
     ("bsd-4-clause", "bsd", f"(?:(?:original|old|4 clause|four clause) bsd|bsd (?:4|four) clause)(?: {L})?"),
     ("bsd", "bsd", f"bsd(?: style)? {L}"),
@@ -70,7 +82,8 @@ LICENSES = (
     ("afl-3.0", "academic free", f"academic free {L}(?: {V}3 0)?"),
     ("artistic-2.0", "artistic", f"artistic {L} {V}2(?: 0)?"),
     ("artistic", "artistic", f"artistic {L}"),
-    ("psf", "python", f"(?:python software foundation|psf) {L}(?: {V}2)?"),
+    ("psf", "python", f"python software foundation {L}(?: {V}2)?"),
+    ("psf", "psf", f"psf {L}(?: {V}2)?"),
     ("php-3.01", "php", f"php {L}(?: {V}3 0 ?1)?"),
     ("ruby", "ruby", f"ruby {L}"),
     ("postgresql", "postgresql", f"postgresql {L}"),
@@ -80,15 +93,13 @@ LICENSES = (
     ("unlicense", "unlicense", "the unlicense"),
     ("wtfpl", "wtfpl", f"wtfpl(?: {L})?"),
     ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by-nc-nd", "nd", f"{CC} by nc nd(?: \\d 0)?"),
-    ("cc-by-nc-sa", "sa", f"{CC} by nc sa(?: \\d 0)?"),
-    ("cc-by-nc", "by nc", f"{CC} by nc(?: \\d 0)?"),
-    ("cc-by-nd", "by nd", f"{CC} by nd(?: \\d 0)?"),
-    ("cc-by-sa", "by sa", f"{CC} by sa(?: \\d 0)?"),
-    ("cc-by", "by", f"{CC} by(?: \\d 0)?"),
-    ("cc-by-nc", "noncommercial", f"creative commons attribution non ?commercial(?: \\d 0)?(?: international)?(?: {L})?"),
-    ("cc-by-sa", "alike", f"creative commons attribution share ?alike(?: \\d 0)?(?: international)?(?: {L})?"),
-    ("cc-by", "attribution", f"creative commons attribution(?: \\d 0)?(?: international)?(?: {L})?"),
+    *[(f"cc {terms}".replace(" ", "-"), key, f"{before} {terms}(?: \\d \\d)?") for terms in CC_TERMS for key, before in CC],
+    *[("cc-by-nc-sa", key, f"{BY} non ?commercial {sa}{END}") for key, sa in SA],
+    *[("cc-by-nc-nd", key, f"{BY} non ?commercial {nd}{END}") for key, nd in ND],
+    *[("cc-by-nc", key, f"{BY} {nc}{END}") for key, nc in NC],
+    *[("cc-by-sa", key, f"{BY} {sa}{END}") for key, sa in SA],
+    *[("cc-by-nd", key, f"{BY} {nd}{END}") for key, nd in ND],
+    ("cc-by", BY, f"{BY}{END}"),
     ("odbl", "open database", f"open (?:data commons )?(?:open )?database {L}"),
 )
 
@@ -100,11 +111,7 @@ FORMS = (
     (2, 0.8, f"(?:under|subject to|governed by|covered by|according to) {TERMS}"),
     (3, 0.5, ""),
 )
-
-#: A text with none of these, in words, can match no rule and no phrase.
-KEYWORDS = ("licen", "commons", "gpl", "apache", "asl", "bsd", "cc0", "wtfpl", "spdx")
-#: Letters that many words contain, with what must follow them.
-CLOSE_KEYWORDS = {"cc": "by"}
+RANKS = range(4)
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LETTERS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -139,17 +146,33 @@ def places(text: Column, pattern: Column) -> Column:
     return let(F.regexp_extract_all(text, pattern, F.lit(0)), nonempty)
 
 
-def rules() -> Column:
-    """All rules as one constant array, each with its keyword, pattern, rank, label and confidence."""
-    table = [
-        {"keyword": f" {keyword}" if rank else " spdx", "pattern": whole(before + f"(?:{name})"), "rank": rank, "label": label, "confidence": confidence}
-        for label, keyword, name in LICENSES
-        for rank, confidence, before in FORMS
-    ]
-    return F.from_json(F.lit(json.dumps(table)), "array<struct<keyword:string,pattern:string,rank:int,label:string,confidence:double>>")
+def rule_table() -> list[dict]:
+    """All rules, each with its keyword, pattern, rank, label and confidence, and the words that a text needs at least."""
+    table = []
+
+    def add(label: str, keyword: str, pattern: str, rank: int, confidence: float, needs: str) -> None:
+        table.append({"keyword": f" {keyword}", "pattern": whole(pattern), "rank": rank, "label": label, "confidence": confidence, "needs": needs})
 
+    for label, keyword, name in LICENSES:
+        needs = "licen" if L in name.replace(f"(?: {L})?", "") else keyword
+        for rank, confidence, before in FORMS:
+            add(label, keyword, before + f"(?:{name})", rank, confidence, needs)
+    return table
 
-def detections(text: Column) -> Column:
+
+def may_match(lower: Column) -> Column:
+    """False for lower-case texts in which no rule and no base phrase can match."""
+    gate = F.lit(False)
+    for needs in sorted({*(r["needs"] for r in rule_table()), *BASE_PHRASES}, key=lambda n: (len(n), n)):
+        if "licen" in needs and needs != "licen":
+            continue  # covered by the shorter word
+        words = needs.split()
+        found = F.contains(lower, F.lit(max(words, key=len)))
+        gate |= found & lower.rlike(BETWEEN.join(words)) if len(words) > 1 else found
+    return gate
+
+
+def detections(text: Column, prefilter: bool = True) -> Column:
     """What the rules find in ``text``, without detections inside others of the same or a higher rank."""
 
     def tried(rule: Column) -> Column:
@@ -159,22 +182,23 @@ def detections(text: Column) -> Column:
 
         return F.transform(places(text, rule["pattern"]), named)
 
+    table = [{k: v for k, v in r.items() if k != "needs"} for r in rule_table()]
+    rules = F.from_json(F.lit(json.dumps(table)), "array<struct<keyword:string,pattern:string,rank:int,label:string,confidence:double>>")
     # Rules share keywords: each is looked for once.
-    keywords = F.split(F.lit(",".join(sorted({" spdx", *(f" {k}" for _, k, _ in LICENSES)}))), ",")
+    keywords = F.split(F.lit(",".join(sorted({r["keyword"] for r in table}))), ",")
     present = F.filter(keywords, lambda k: F.contains(text, k))
-    gated = let(present, lambda p: F.filter(rules(), lambda r: F.array_contains(p, r["keyword"])))
+    gated = let(present, lambda p: F.filter(rules, lambda r: F.array_contains(p, r["keyword"]))) if prefilter else rules
     found = F.sort_array(F.flatten(F.transform(gated, tried)))
-    ranks = [rank for rank, _, _ in FORMS]
 
     def step(s: Column, d: Column) -> Column:
         last = -d["end"]
-        inside = F.greatest(*[F.when(d["rank"] >= r, s[f"reach{r}"]).otherwise(-1) for r in ranks]) >= last
-        reach = [F.greatest(s[f"reach{r}"], F.when(d["rank"] == r, last)).alias(f"reach{r}") for r in ranks]
+        inside = F.greatest(*[F.when(d["rank"] >= r, s[f"reach{r}"]).otherwise(-1) for r in RANKS]) >= last
+        reach = [F.greatest(s[f"reach{r}"], F.when(d["rank"] == r, last)).alias(f"reach{r}") for r in RANKS]
         kept = F.struct(d["first"].alias("first"), last.alias("last"), d["label"].alias("label"), d["confidence"].alias("confidence"))
         return F.struct(*reach, F.when(inside, s["kept"]).otherwise(F.concat(s["kept"], F.array(kept))).alias("kept"))
 
     none = F.array().cast("array<struct<first:int,last:int,label:string,confidence:double>>")
-    return F.aggregate(found, F.struct(*[F.lit(-1).alias(f"reach{r}") for r in ranks], none.alias("kept")), step)["kept"]
+    return F.aggregate(found, F.struct(*[F.lit(-1).alias(f"reach{r}") for r in RANKS], none.alias("kept")), step)["kept"]
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -186,12 +210,6 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     added = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "detections"]
     text = F.coalesce("text", F.lit(""))
-    lower = F.lower(text)
-    gate = F.lit(False)
-    for keyword in KEYWORDS:
-        gate |= F.contains(lower, F.lit(keyword))
-    for keyword, follows in CLOSE_KEYWORDS.items():
-        gate |= F.contains(lower, F.lit(keyword)) & lower.rlike(f"{keyword}{BETWEEN}{follows}")
     flat = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), BETWEEN, " ")), F.lit(" "))
     phrases = F.array(*[F.struct(F.lit(whole(p)).alias("pattern"), F.lit(label).alias("label")) for p, label in BASE_PHRASES.items()])
 
@@ -201,7 +219,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     out = (
         docs.drop(*added)
         .withColumn("n_words", F.regexp_count(text, F.lit(LETTERS)).cast("long"))
-        .withColumn("_found", F.when(gate, let(flat, lambda t: F.struct(base(t).alias("base"), detections(t).alias("all")))))
+        .withColumn("_found", F.when(may_match(F.lower(text)), let(flat, lambda t: F.struct(base(t).alias("base"), detections(t).alias("all")))))
     )
     starts = F.transform("_found.base", lambda b: b["first"])
     base_labels = F.coalesce(F.transform("_found.base", lambda b: b["label"]), F.array().cast("array<string>"))

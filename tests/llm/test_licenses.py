@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from framewise.llm.licenses import BASE_PHRASES, scan_licenses
+from framewise.llm.licenses import BASE_PHRASES, detections, scan_licenses
 from tests.llm.conftest import ODD_TEXTS
 
 TEXTS = [
@@ -39,3 +39,28 @@ def test_rules_rank_and_suppress_overlapping_detections(spark, documents):
     assert (got[5].labels, got[5].score) == ("", 0.0)
     assert len(got[6].detections) == 300 and got[6].labels == "mpl-2.0"
     assert scan_licenses(documents([])).count() == 0
+
+
+#: Names in spellings that rules accept, with their labels.
+SPELLINGS = {
+    "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+    "Creative Commons Attribution-Non-Commercial": "cc-by-nc",
+    "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd",
+    "CC BY-SA 3.0": "cc-by-sa",
+    "0BSD": "bsd-0-clause",
+    "ASL 2.0": "apache-2",
+    "PSF license": "psf",
+    "Released under MIT-0": "mit-0",
+    "FreeBSD license": "bsd-2-clause",
+    "GPLv3": "gpl-3",
+}
+
+
+def test_prefilters_lose_no_match(spark, documents):
+    texts = list(SPELLINGS)
+    docs = documents(texts)
+    got = {r.doc_id: r for r in scan_licenses(docs).collect()}
+    assert [got[i].labels for i in range(1, len(SPELLINGS) + 1)] == list(SPELLINGS.values())
+    flat = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower("text"), "[^a-z0-9]+", " ")), F.lit(" "))
+    for r in docs.select("doc_id", detections(flat, prefilter=False).alias("all")).collect():
+        assert got[r.doc_id].detections == r["all"], texts[r.doc_id - 1]
