@@ -2,7 +2,7 @@
 
 Texts are compared as lower-case words of letters and digits.  A cheap search
 for a few keywords passes over most texts; in the others, only rules whose own
-keyword occurs are tried.  There are rules for licences' names, after words that
+keyword occurs are tried.  There are rules for SPDX tags and for licences' names, after words that
 grant a licence or bare.  Where detections overlap, one that
 lies within another of the same or a higher rank gives way.  Everything is
 worked out per row by built-in functions.
@@ -11,6 +11,7 @@ worked out per row by built-in functions.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,10 +104,28 @@ LICENSES = (
     ("odbl", "open database", f"open (?:data commons )?(?:open )?database {L}"),
 )
 
+#: label and the SPDX identifiers that stand for it.
+SPDX = {
+    "mit": "MIT", "mit-0": "MIT-0", "x11": "X11", "isc": "ISC", "zlib": "Zlib zlib-acknowledgement", "libpng": "Libpng libpng-2.0",
+    "apache-2": "Apache-2.0", "apache-1.1": "Apache-1.1", "apache-1.0": "Apache-1.0", "boost-1.0": "BSL-1.0",
+    "bsd-0-clause": "0BSD", "bsd-2-clause": "BSD-2-Clause BSD-2-Clause-Patent", "bsd-3-clause": "BSD-3-Clause BSD-3-Clause-Clear",
+    "bsd-4-clause": "BSD-4-Clause", "bsd-1-clause": "BSD-1-Clause",
+    "gpl-1": "GPL-1.0 GPL-1.0-only GPL-1.0-or-later", "gpl-2": "GPL-2.0 GPL-2.0-only GPL-2.0-or-later",
+    "gpl-3": "GPL-3.0 GPL-3.0-only GPL-3.0-or-later", "lgpl-2": "LGPL-2.0 LGPL-2.0-only LGPL-2.0-or-later",
+    "lgpl-2.1": "LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later", "lgpl-3": "LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later",
+    "agpl-3": "AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later",
+    "gfdl": "GFDL-1.1 GFDL-1.2 GFDL-1.3 GFDL-1.1-only GFDL-1.2-only GFDL-1.3-only GFDL-1.1-or-later GFDL-1.2-or-later GFDL-1.3-or-later",
+    "mpl-1.0": "MPL-1.0", "mpl-1.1": "MPL-1.1", "mpl-2.0": "MPL-2.0 MPL-2.0-no-copyleft-exception", "epl-1.0": "EPL-1.0", "epl-2.0": "EPL-2.0",
+    "cddl-1.0": "CDDL-1.0", "cddl-1.1": "CDDL-1.1", "cpl-1.0": "CPL-1.0", "eupl": "EUPL-1.0 EUPL-1.1 EUPL-1.2", "osl-3.0": "OSL-3.0",
+    "afl-3.0": "AFL-3.0", "artistic": "Artistic-1.0 Artistic-1.0-Perl", "artistic-2.0": "Artistic-2.0", "psf": "PSF-2.0 Python-2.0",
+    "php-3.01": "PHP-3.01", "ruby": "Ruby", "postgresql": "PostgreSQL", "openssl": "OpenSSL", "unicode": "Unicode-3.0 Unicode-DFS-2016",
+    "ofl-1.1": "OFL-1.1 OFL-1.1-RFN OFL-1.1-no-RFN", "unlicense": "Unlicense", "wtfpl": "WTFPL", "cc0": "CC0-1.0", "odbl": "ODbL-1.0",
+    **{f"cc {t}".replace(" ", "-"): " ".join(f"CC-{t.upper().replace(' ', '-')}-{v}" for v in ("1.0", "2.0", "2.5", "3.0", "4.0")) for t in CC_TERMS},
+}
+
 TERMS = "(?:the )?(?:terms (?:and conditions )?of (?:the )?)?"
 #: rank, confidence, and what stands before a licence's name.
 FORMS = (
-    (0, 1.0, "spdx licen[cs]e identifier "),
     (1, 0.95, f"(?:licen[cs]ed|released|distributed|redistributed|available|provided|published|shared) under {TERMS}"),
     (2, 0.8, f"(?:under|subject to|governed by|covered by|according to) {TERMS}"),
     (3, 0.5, ""),
@@ -153,6 +172,12 @@ def rule_table() -> list[dict]:
     def add(label: str, keyword: str, pattern: str, rank: int, confidence: float, needs: str) -> None:
         table.append({"keyword": f" {keyword}", "pattern": whole(pattern), "rank": rank, "label": label, "confidence": confidence, "needs": needs})
 
+    tags = {re.sub("[-.]", " ", i.lower()): label for label, ids in SPDX.items() for i in ids.split()}
+    # A tag can join up to four identifiers; each is found by what stands before it.
+    known = "|".join(sorted({re.sub(r"\d \d", r"\\d \\d", words) for words in tags}))
+    joined = "(?<=spdx licen[cs]e identifier " + f"(?:(?:{known}) (?:or|and) )?" * 3 + ")"
+    for words, label in tags.items():
+        add(label, words, f"(?={words} ){joined}{words}", 0, 1.0, "spdx")
     for label, keyword, name in LICENSES:
         needs = "licen" if L in name.replace(f"(?: {L})?", "") else keyword
         for rank, confidence, before in FORMS:

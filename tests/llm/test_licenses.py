@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from framewise.llm.licenses import BASE_PHRASES, detections, scan_licenses
+from framewise.llm.licenses import BASE_PHRASES, SPDX, detections, scan_licenses
 from tests.llm.conftest import ODD_TEXTS
 
 TEXTS = [
@@ -64,3 +64,12 @@ def test_prefilters_lose_no_match(spark, documents):
     flat = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower("text"), "[^a-z0-9]+", " ")), F.lit(" "))
     for r in docs.select("doc_id", detections(flat, prefilter=False).alias("all")).collect():
         assert got[r.doc_id].detections == r["all"], texts[r.doc_id - 1]
+
+
+def test_spdx_tags(spark, documents):
+    tags = [(label, i) for label, ids in SPDX.items() for i in ids.split()]
+    texts = [f"# SPDX-License-Identifier: {i}\nimport os" for _, i in tags] + ["// SPDX-License-Identifier: (MPL-2.0 OR ISC)"]
+    got = {r.doc_id: (r.labels, r.score) for r in scan_licenses(documents(texts)).collect()}
+    wrong = [(i, got[n]) for n, (label, i) in enumerate(tags, 1) if label not in got[n][0].split(",") or got[n][1] != 1.0]
+    assert wrong == []
+    assert got[len(texts)] == ("isc,mpl-2.0", 1.0)
