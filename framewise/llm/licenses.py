@@ -2,7 +2,8 @@
 
 Texts are compared as lower-case words of letters and digits.  A cheap search
 for a few keywords passes over most texts; in the others, only rules whose own
-keyword occurs are tried.  There are rules for SPDX tags and for licences' names, after words that
+keyword occurs are tried.  There are rules for SPDX tags, for characteristic
+sentences of licence texts and notices, and for licences' names, after words that
 grant a licence or bare.  Where detections overlap, one that
 lies within another of the same or a higher rank gives way.  Everything is
 worked out per row by built-in functions.
@@ -123,6 +124,57 @@ SPDX = {
     **{f"cc {t}".replace(" ", "-"): " ".join(f"CC-{t.upper().replace(' ', '-')}-{v}" for v in ("1.0", "2.0", "2.5", "3.0", "4.0")) for t in CC_TERMS},
 }
 
+#: label and a sentence part that only this licence's text or standard notice has, in words.
+SENTENCES = (
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("isc", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("bsd-0-clause", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd", "redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd-3-clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-4-clause", "all advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    ("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("zlib", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ("boost-1.0", "obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0"),
+    ("apache-2", "www apache org licenses license 2 0"),
+    ("apache-2", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("gpl", "the licenses for most software are designed to take away your freedom to share and change it"),
+    ("gpl-3", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("gpl-2", "gnu general public license as published by the free software foundation either version 2 of the license"),
+    ("gpl-2", "gnu general public license as published by the free software foundation version 2"),
+    ("gpl-3", "gnu general public license as published by the free software foundation either version 3 of the license"),
+    ("gpl-3", "gnu general public license as published by the free software foundation version 3"),
+    ("lgpl-2.1", "gnu lesser general public license as published by the free software foundation either version 2 1 of the license"),
+    ("lgpl-3", "gnu lesser general public license as published by the free software foundation either version 3 of the license"),
+    ("lgpl-3", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3"),
+    ("agpl-3", "gnu affero general public license as published by the free software foundation either version 3 of the license"),
+    ("agpl-3", "specifically designed to ensure cooperation with the community in the case of network server software"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("epl-2.0", "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0"),
+    ("epl-1.0", "this program and the accompanying materials are made available under the terms of the eclipse public license v1 0"),
+    ("cddl-1.0", "the contents of this file are subject to the terms of the common development and distribution license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("unlicense", "anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("wtfpl", "you just do what the fuck you want to"),
+    ("cc0", "has waived all copyright and related or neighboring rights to"),
+    ("ofl-1.1", "the font software may be sold as part of a larger software package"),
+    ("ofl-1.1", "this font software is licensed under the sil open font license version 1 1"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement"),
+    ("openssl", "this product includes software developed by the openssl project for use in the openssl toolkit"),
+    ("php-3.01", "this product includes php software freely available from"),
+    ("artistic-2.0", "everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed preamble this license establishes the terms"),
+    *[(f"cc {t}".replace(" ", "-"), f"creativecommons org licenses {t}") for t in CC_TERMS],
+    ("cc0", "creativecommons org publicdomain zero"),
+    ("mit", "opensource org licenses mit"),
+    ("unlicense", "unlicense org"),
+)
+
 TERMS = "(?:the )?(?:terms (?:and conditions )?of (?:the )?)?"
 #: rank, confidence, and what stands before a licence's name.
 FORMS = (
@@ -178,6 +230,8 @@ def rule_table() -> list[dict]:
     joined = "(?<=spdx licen[cs]e identifier " + f"(?:(?:{known}) (?:or|and) )?" * 3 + ")"
     for words, label in tags.items():
         add(label, words, f"(?={words} ){joined}{words}", 0, 1.0, "spdx")
+    for label, words in SENTENCES:
+        add(label, words, words, 1, 0.9, words)
     for label, keyword, name in LICENSES:
         needs = "licen" if L in name.replace(f"(?: {L})?", "") else keyword
         for rank, confidence, before in FORMS:

@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from framewise.llm.licenses import BASE_PHRASES, SPDX, detections, scan_licenses
+from framewise.llm.licenses import BASE_PHRASES, SENTENCES, SPDX, detections, scan_licenses
 from tests.llm.conftest import ODD_TEXTS
 
 TEXTS = [
@@ -57,13 +57,15 @@ SPELLINGS = {
 
 
 def test_prefilters_lose_no_match(spark, documents):
-    texts = list(SPELLINGS)
+    texts = list(SPELLINGS) + [words for _, words in SENTENCES]
     docs = documents(texts)
     got = {r.doc_id: r for r in scan_licenses(docs).collect()}
     assert [got[i].labels for i in range(1, len(SPELLINGS) + 1)] == list(SPELLINGS.values())
     flat = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower("text"), "[^a-z0-9]+", " ")), F.lit(" "))
     for r in docs.select("doc_id", detections(flat, prefilter=False).alias("all")).collect():
         assert got[r.doc_id].detections == r["all"], texts[r.doc_id - 1]
+    for i, (label, words) in enumerate(SENTENCES, len(SPELLINGS) + 1):
+        assert label in got[i].labels.split(","), words
 
 
 def test_spdx_tags(spark, documents):
