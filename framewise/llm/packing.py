@@ -36,18 +36,24 @@ class WordIds:
     space-separated parts in order.  Parts recur, and so do the pieces that the
     tokenizer's first steps make of them; both are kept, up to a bound.  Parts of
     ASCII letters and signs are split here into runs of either, which saves those
-    steps: the tokenizer must lower-case and split in that way too.
+    steps: the tokenizer must lower-case and split in that way too.  Texts that
+    contain one of the tokenizer's added tokens go through the tokenizer itself.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer = tokenizer
+        self.added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.model, self.normalizer, self.pre_tokenizer = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
         self.parts: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
     def of_text(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return b"".join([i.to_bytes(4, "little") for i in ids])
         parts = text.replace("\n", " ").split(" ")
         try:
             return b"".join([self.parts[p] for p in parts])

@@ -52,7 +52,6 @@ def test_pieces_hold_every_id_and_fill_sequences_without_gaps(spark, documents,
     texts = [" ".join(prose(rng.randrange(120))) for _ in range(150)] + ODD_TEXTS[:-1] + ["don't  stop \n 12,5 <|endoftext|> it's"] * 3
     got = pack(documents(texts), VOCABULARY, capacity=64).toPandas()
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     for doc_id, text in enumerate(texts, 1):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         pieces = got[got.doc_id == doc_id].sort_values("piece")
