@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.llm import hamming, licenses, mixing, packing, quality_model, quality_rules, repeats, sharding, simhash, warc
+from framewise.llm import (
+    alignment,
+    collocations,
+    hamming,
+    licenses,
+    mixing,
+    packing,
+    quality_model,
+    quality_rules,
+    repeats,
+    retrieval_packing,
+    sharding,
+    simhash,
+    warc,
+)
 from framewise.llm.words import GAP
 from framewise.sources.tables import read_table, staged, work_dir
 
@@ -26,9 +40,9 @@ MIX_WEIGHTS = (
 )
 
 
-def vocabulary() -> str:
-    """Path of the tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary(name: str = "word_bpe_49k.json") -> str:
+    """Path of a tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def mix_levels() -> dict:
@@ -112,3 +126,19 @@ def nearest_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors, by their sign codes, to every vector whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), hamming.sign_code(F.col("embedding")).alias("code"))
     return hamming.top_k(vectors, vectors.where(F.col("id") % 100 == 0), NEIGHBOURS)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens of a byte-level and a sentencepiece vocabulary lie to each other."""
+    docs = read_table(spark, data_dir, "documents")
+    return alignment.align_tokens(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def sequences_of_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces with their places in training sequences of similar documents."""
+    return retrieval_packing.pack_with_neighbours(read_table(spark, data_dir, "documents"), vocabulary(), SEQUENCE_TOKENS)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in every language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
