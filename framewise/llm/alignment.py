@@ -16,6 +16,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -122,7 +123,7 @@ class Aligner:
     def align(self, a: list[list[int]], b: list[list[int]]) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """STATS of each part, the linked pairs of all parts in order, and each part's groups as text."""
         n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
-        ids_a, ids_b = (np.fromiter((i for x in ids for i in x), np.int64, n.sum()) for ids, n in ((a, n_a), (b, n_b)))
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((a, n_a), (b, n_b)))
         ends_a, ends_b = np.cumsum(self.a_sizes[ids_a]), np.cumsum(self.b_sizes[ids_b])
         part_a, part_b = np.repeat(np.arange(len(a)), n_a), np.repeat(np.arange(len(b)), n_b)
         # Token i of one side is linked to tokens first[i] to last[i] of the other.
@@ -191,7 +192,7 @@ def count_pairs(byte_level_json: str, piece_model: bytes):
             aligner.learn(parts)
             times = np.concatenate([times, np.zeros(len(aligner.known) - len(times), np.int64)])
             for text in texts:
-                codes = np.array([aligner.known[p] for p in text], np.int64)
+                codes = np.array(list(map(aligner.known.__getitem__, text)), np.int64)
                 if aligner.same[codes].all():
                     np.add.at(times, codes, 1)
         yield from counted()
@@ -245,10 +246,10 @@ def look_up(byte_level_json: str, piece_model: bytes, held, best: np.ndarray):
             aligner.learn(parts)
             stats, digests = np.zeros((len(texts), len(STATS)), np.int64), []
             for i, text in enumerate(texts):
-                codes = [aligner.known[p] for p in text]
+                codes = list(map(aligner.known.__getitem__, text))
                 if codes and aligner.same[codes].all():
-                    stats[i] = aligner.stats[codes].sum(axis=0)
-                    digests.append(hashlib.sha256(";".join([aligner.groups[c] for c in codes]).encode()).hexdigest())
+                    stats[i] = aligner.stats.take(codes, axis=0).sum(axis=0)
+                    digests.append(hashlib.sha256(";".join(map(aligner.groups.__getitem__, codes)).encode()).hexdigest())
                 else:
                     digests.append("")
             columns = [batch.column("row"), batch.column("doc_id"), *map(pa.array, stats.T.copy()), pa.array(digests)]

@@ -98,11 +98,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(read_table(spark, data_dir, "pages"), path)
     read = warc.read_archives(spark, path).withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload")
     read = staged(read, "archived")
-    # A revisit has the payload of the response that it names.
-    revisited = read.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("size"))
-    named = read.where("refers_to is not null").select("refers_to").distinct()
-    sizes = revisited.join(named, "refers_to", "left_semi")
-    return read.join(sizes, "refers_to", "left").select(
+    # A revisit has the payload of the response that it names; a page may be archived more than once.
+    named = read.where("refers_to is not null").select("refers_to", "payload_digest").distinct()
+    responses = read.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("size"))
+    sizes = responses.join(named, ["refers_to", "payload_digest"], "left_semi").distinct()
+    return read.join(sizes, ["refers_to", "payload_digest"], "left").select(
         "page_id", F.coalesce("payload_bytes", "size").alias("payload_bytes"), "payload_digest", "record_type", "refers_to", "url"
     )
 

@@ -184,6 +184,11 @@ FORMS = (
 )
 RANKS = range(4)
 
+#: Stands before each identifier of an SPDX expression while rules are tried; no text has this code point.
+TAGGED = "\uffff"
+#: What stands before an identifier: the tag, or the identifier before it and an operator.
+BEFORE_IDENTIFIER = r"((?:spdx-licen[cs]e-identifier:?|\G(?!^)[a-z0-9.:+-]+[\s()]+(?:or|and|with)(?![a-z0-9.:+-]))[\s()]*)(?=[a-z0-9])"
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LETTERS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -225,11 +230,8 @@ def rule_table() -> list[dict]:
         table.append({"keyword": f" {keyword}", "pattern": whole(pattern), "rank": rank, "label": label, "confidence": confidence, "needs": needs})
 
     tags = {re.sub("[-.]", " ", i.lower()): label for label, ids in SPDX.items() for i in ids.split()}
-    # A tag can join up to four identifiers; each is found by what stands before it.
-    known = "|".join(sorted({re.sub(r"\d \d", r"\\d \\d", words) for words in tags}))
-    joined = "(?<=spdx licen[cs]e identifier " + f"(?:(?:{known}) (?:or|and) )?" * 3 + ")"
     for words, label in tags.items():
-        add(label, words, f"(?={words} ){joined}{words}", 0, 1.0, "spdx")
+        add(label, TAGGED + words, TAGGED + words, 0, 1.0, "spdx")
     for label, words in SENTENCES:
         add(label, words, words, 1, 0.9, words)
     for label, keyword, name in LICENSES:
@@ -284,12 +286,15 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """``docs`` (text, ...) with its word count, places of the base phrases, all labels and ``detections``.
 
     ``score`` is the confidence of the surest detection, 0 without any.  Words count
-    from 0.  A null text has no words.  Texts are taken one by one, so repeated
-    rows get equal results.  Existing columns with the names of the added ones are replaced.
+    from 0.  A null text has no words, and texts of any length are searched whole.
+    Texts are taken one by one, so repeated rows get equal results, and an empty table
+    stays empty.  Existing columns with the names of the added ones are replaced.
     """
     added = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "detections"]
     text = F.coalesce("text", F.lit(""))
-    flat = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), BETWEEN, " ")), F.lit(" "))
+    lower = F.translate(text, UPPER, LOWER)
+    tagged = F.when(F.contains(lower, F.lit("spdx")), F.regexp_replace(lower, BEFORE_IDENTIFIER, "$1" + TAGGED)).otherwise(lower)
+    flat = F.concat(F.lit(" "), F.trim(F.regexp_replace(tagged, BETWEEN, " ")), F.lit(" "))
     phrases = F.array(*[F.struct(F.lit(whole(p)).alias("pattern"), F.lit(label).alias("label")) for p, label in BASE_PHRASES.items()])
 
     def base(t: Column) -> Column:
@@ -298,7 +303,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     out = (
         docs.drop(*added)
         .withColumn("n_words", F.regexp_count(text, F.lit(LETTERS)).cast("long"))
-        .withColumn("_found", F.when(may_match(F.lower(text)), let(flat, lambda t: F.struct(base(t).alias("base"), detections(t).alias("all")))))
+        .withColumn("_found", F.when(may_match(F.lower(text)), let(flat, lambda t: F.struct(base(F.replace(t, F.lit(TAGGED), F.lit(""))).alias("base"), detections(t).alias("all")))))
     )
     starts = F.transform("_found.base", lambda b: b["first"])
     base_labels = F.coalesce(F.transform("_found.base", lambda b: b["label"]), F.array().cast("array<string>"))

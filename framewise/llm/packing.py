@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from framewise.sources.tables import staged
 
-#: Words whose ids a task keeps: about 300 MB at most.
-KNOWN_WORDS = 1_000_000
+#: Memory for the ids of words that a task keeps, and what an entry takes besides its bytes.
+KNOWN_BYTES = 240 << 20
+ENTRY_BYTES = 200
 PLAIN = re.compile(r"[!-&(-/:-~]*")  # printable ASCII without digits and apostrophes
 RUNS = re.compile(r"[a-z]+|[^a-z]+")
 RANK_BUCKET = 100_000
@@ -49,6 +50,16 @@ class WordIds:
         self.model, self.normalizer, self.pre_tokenizer = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
         self.parts: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.size = 0
+
+    def keep(self, table: dict[str, bytes], key: str, ids: bytes) -> bytes:
+        self.size += (len(key) if key.isascii() else 4 * len(key)) + len(ids) + ENTRY_BYTES
+        if self.size > KNOWN_BYTES:
+            self.parts.clear()
+            self.pieces.clear()
+            self.size = 0
+        table[key] = ids
+        return ids
 
     def of_text(self, text: str) -> bytes:
         if any(token in text for token in self.added):
@@ -67,17 +78,11 @@ class WordIds:
             lower = self.normalizer.normalize_str(part)
             pieces = [p for p, _ in self.pre_tokenizer.pre_tokenize_str(lower)]
         ids = b"".join([self.of_piece(p) for p in pieces])
-        if len(self.parts) >= KNOWN_WORDS:
-            self.parts.clear()
-        self.parts[part] = ids
-        return ids
+        return self.keep(self.parts, part, ids)
 
     def of_piece(self, piece: str) -> bytes:
         if (ids := self.pieces.get(piece)) is None:
-            if len(self.pieces) >= KNOWN_WORDS:
-                self.pieces.clear()
-            ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(piece)])
-            self.pieces[piece] = ids
+            ids = self.keep(self.pieces, piece, b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(piece)]))
         return ids
 
 

@@ -14,13 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WIDTH = 5
 FILTERS = 16
 CHUNK = 512
 BLOCK_CHUNKS = 128
+#: A long text is learned from by passages of so many sections.
+SECTIONS = 8
 
 
 @dataclass
@@ -86,23 +88,38 @@ def train(texts: list[bytes], labels: list[int], epochs: int = 12, seed: int = 0
     return Network(params[0], params[1], float(params[2][0]))
 
 
+def excerpt(text: Column, max_bytes: int, seed: int) -> Column:
+    """A text of at most ``max_bytes`` bytes as it is; of a longer one, a seeded passage from each of some equal sections."""
+    size = max_bytes // (4 * SECTIONS)  # characters have up to four bytes
+    section = F.floor(F.char_length(text) / SECTIONS).cast("int")
+
+    def passage(i: Column) -> Column:
+        room = F.greatest(section - size, F.lit(0)) + 1
+        return F.substring(text, i * section + F.pmod(F.xxhash64(F.char_length(text), i, F.lit(seed)), room).cast("int") + 1, F.lit(size))
+
+    parts = F.transform(F.sequence(F.lit(0), F.lit(SECTIONS - 1)), passage)
+    return F.when(F.octet_length(text) <= max_bytes, text).otherwise(F.array_join(parts, ""))
+
+
 def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = 800, max_bytes: int = 16_384, seed: int = 0) -> Network:
     """Network fitted to a seeded sample of labelled documents.
 
     At most ``rows_per_label`` rows of each label (0 and 1) reach the driver, each of
-    at most ``max_bytes`` bytes: longer texts aren't learned from.  The bias is then
+    at most ``max_bytes`` bytes: of longer texts, passages from all their sections.
+    Repeated rows and labels may be drawn more than once, rows without a text are
+    not, and other columns are ignored.  The bias is then
     moved from the balanced sample to the labels' true shares.  Without rows of both
     labels, every text scores the share of label 1 (0.5 if there are none).
     """
     known = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", "label")
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    short = docs.where(F.octet_length("text") <= max_bytes).select("doc_id", "text")
+    texts = docs.where("text is not null").select("doc_id", "text")
     drawn = None
     for label in (0, 1):
         ids = known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(2 * rows_per_label)
         drawn = ids if drawn is None else drawn.unionByName(ids)
     # The sample's ids are bounded by its size.
-    found = short.join(F.broadcast(drawn), "doc_id").select("label", "text", F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
+    found = texts.join(F.broadcast(drawn), "doc_id").select("label", excerpt(F.col("text"), max_bytes, seed).alias("text"), F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
     rows = []
     for label in (0, 1):
         rows += found.where(F.col("label") == label).orderBy("draw", "text").limit(rows_per_label).collect()
@@ -116,7 +133,12 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = 800, max_bytes
 
 
 def score(docs: DataFrame, network: Network) -> DataFrame:
-    """(doc_id, score) of every row of ``docs`` (doc_id, text); a null text counts as empty."""
+    """(doc_id, score) of every row of ``docs`` (doc_id, text), repeated rows included.
+
+    A null text counts as empty, other columns are ignored, and an empty table gives
+    an empty result.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [network.score((t or "").encode()) for t in batch.column("text").to_pylist()]

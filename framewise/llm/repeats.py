@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from framewise.llm.rows import with_own_ids
 from framewise.llm.words import WordHasher, hashed_batches, run_hashes, text_batches
 
 BITMAP_BITS = 22  # of the number of 64-bit cells: 32 MB
@@ -69,9 +70,12 @@ def _rows(batch: pa.RecordBatch, row: np.ndarray, **columns: np.ndarray) -> pa.R
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """(doc_id, at): starts of windows whose words also start somewhere in a document with a smaller doc_id."""
+    """(doc_id, at): starts of windows whose words also start somewhere in a document with a smaller doc_id.
+
+    Every row of ``docs`` must have a doc_id of its own.
+    """
     spark, block = docs.sparkSession, (window + 1) // 2
-    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    texts = docs.select("doc_id", "text")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, h, first, counts in hashed_batches(batches):
@@ -148,15 +152,15 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     document with a smaller doc_id.  The rest of the text keeps its white space.
     Adds ``n_words`` (before), ``n_removed`` and ``removed`` (the cut ranges of
     word positions), replacing columns of those names.  Null, empty and short texts
-    and rows without a doc_id stay as they are.  Rows that share a doc_id stay too,
-    as a position wouldn't say which of them it is in; other documents still lose
-    what repeats theirs.  An empty table stays empty.  Runs of words are compared
-    by 64-bit hashes.
+    stay as they are.  Of rows that share a doc_id, one after the other loses what
+    those before it have; rows without a doc_id come last.  An empty table stays
+    empty.  Runs of words are compared by 64-bit hashes.
     """
-    single = docs.groupBy("doc_id").count().where("count = 1").select("doc_id")
-    starts = repeated_windows(docs, window).groupBy("doc_id").agg(F.collect_list("at").alias("starts")).join(single, "doc_id")
-    kept = docs.drop("n_words", "n_removed", "removed", "starts")
-    out = kept.select(
+    rows = with_own_ids(docs.drop("n_words", "n_removed", "removed", "starts"))
+    found = repeated_windows(rows.select(F.col("_row").alias("doc_id"), "text"), window)
+    starts = found.groupBy(F.col("doc_id").alias("_row")).agg(F.collect_list("at").alias("starts"))
+    kept = rows.join(starts, "_row", "left")
+    out = kept.drop("_row", "starts").select(
         "*", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit(None).cast(REMOVED).alias("removed")
     ).schema
-    return kept.join(starts, "doc_id", "left").mapInArrow(cut_windows(out, window), out)
+    return kept.mapInArrow(cut_windows(out, window), out)

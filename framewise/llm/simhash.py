@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewise.llm.components import connected_components
+from framewise.llm.rows import with_own_ids
 from framewise.sources.tables import staged
 
 SEED = 42
@@ -78,7 +79,8 @@ def near_links(codes: DataFrame, max_bits: int) -> DataFrame:
     if max_bits % 2 == 0:  # any two members of a ball are within the radius
         pairs = variants.select("fingerprint", F.min("fingerprint").over(same).alias("other"))
     else:  # members can be one bit too far from each other: compare all within the bounded ball
-        pairs = variants.select("fingerprint", F.explode(F.collect_set("fingerprint").over(same)).alias("other"))
+        met = variants.select("fingerprint", F.collect_set("fingerprint").over(same).alias("others"))
+        pairs = met.select("fingerprint", F.explode("others").alias("other"))
     pairs = pairs.where("fingerprint > other").select(F.col("fingerprint").alias("a"), F.col("other").alias("b"))
     return pairs.distinct().where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
 
@@ -102,10 +104,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the document with the smallest doc_id stays.
+    """``docs`` without near-duplicates: of each group the row with the smallest doc_id stays.
 
-    Rows that repeat a doc_id share its fate; rows without a doc_id stay.
+    One row stays too where rows repeat a doc_id or have none; a row with one is preferred.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = with_own_ids(docs)
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
+    dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)

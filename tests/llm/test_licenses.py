@@ -75,3 +75,15 @@ def test_spdx_tags(spark, documents):
     wrong = [(i, got[n]) for n, (label, i) in enumerate(tags, 1) if label not in got[n][0].split(",") or got[n][1] != 1.0]
     assert wrong == []
     assert got[len(texts)] == ("isc,mpl-2.0", 1.0)
+
+
+def test_spdx_expressions_of_any_length(spark, documents):
+    expressions = {
+        "MIT OR ISC OR Zlib OR X11 OR BSL-1.0": "boost-1.0,isc,mit,x11,zlib",
+        "LicenseRef-Own OR ISC": "isc",
+        "GPL-2.0-only WITH Classpath-exception-2.0 OR ISC": "gpl-2,isc",
+        "(MIT AND (ISC OR Zlib)) AND Apache-2.0\nor gpl": "apache-2,isc,mit,zlib",
+        "MIT or so, and ISC as well": "mit",
+    }
+    got = scan_licenses(documents([f"SPDX-License-Identifier: {e}" for e in expressions])).collect()
+    assert {r.doc_id: r.labels for r in got} == dict(enumerate(expressions.values(), 1))

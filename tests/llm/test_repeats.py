@@ -51,7 +51,7 @@ def test_cuts_equal_a_comparison_of_all_windows(spark, documents, prose):
 def test_rows_without_id_repeated_ids_and_empty_tables(spark, documents, prose):
     text = " ".join(prose(30))
     got = without_repeats(documents([text, text, text + " end", text, "x"], [None, 4, 8, 9, 9]), 10).collect()
-    assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 0), (4, 0), (8, 30), (9, 0), (9, 0)]
+    assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 30), (4, 0), (8, 30), (9, 0), (9, 30)]
     assert without_repeats(documents([]), 10).count() == 0
 
 

@@ -78,4 +78,6 @@ def test_empty_table_and_rows_without_id(spark, documents):
     assert near_duplicates(documents([])).count() == 0
     docs = documents(["same text here", "same text here", "other words entirely now"], [None, 5, None])
     assert {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()} == {(None, 5), (5, 5), (None, None)}
-    assert keep_one_of_each(docs).count() == 3
+    assert sorted((r.doc_id or 0, r.text) for r in keep_one_of_each(docs).collect()) == [(0, "other words entirely now"), (5, "same text here")]
+    thrice = documents(["same text here"] * 3, [7, 7, None])
+    assert [r.doc_id for r in keep_one_of_each(thrice).collect()] == [7]
