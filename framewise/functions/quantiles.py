@@ -35,6 +35,8 @@ DEFAULT_ACCURACY = 10000
 # Sketch accuracy when the groups are the columns of a table: few sketches, so
 # each may be larger, which narrows the exact band of a very large column.
 COLUMN_ACCURACY = 100000
+# Parts of a range of values whose counts are compared with a wanted rank.
+SUB_RANGES = 1024
 
 
 def null_safe_join(
@@ -167,6 +169,31 @@ def exact_quantiles(
     return out.select(*keys, F.col("_n").alias("n"), *[alias for alias, _ in probs])
 
 
+def values_at_ranks(freq: DataFrame, ranks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys, _rank, _v): the value at each 0-based ``_rank`` among the sorted values of its group.
+
+    ``freq`` (keys, _v, _c) holds each value with its count, once or in parts; it is
+    read more than once, so it should be a written table.  A group's range is cut
+    into equal sub-ranges.  Their counts tell which one holds a rank, and only
+    that one is sorted.  Ranks outside a group give no row.
+    """
+    keys = list(keys)
+    limits = freq.groupBy(*keys).agg(F.min("_v").alias("_least"), F.max("_v").alias("_most"))
+    span = F.col("_most") - F.col("_least")
+    place = F.try_divide(F.col("_v") - F.col("_least"), span) * SUB_RANGES
+    plain = (span > 0) & (span < float("inf"))
+    part = F.when(plain, F.least(F.floor(F.when(plain, place)), F.lit(SUB_RANGES - 1))).otherwise(F.lit(0)).cast("int")
+    parted = null_safe_join(freq, limits, keys).select(*keys, "_v", "_c", part.alias("_part"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = parted.groupBy(*keys, "_part").agg(F.sum("_c").alias("_in"))
+    counts = counts.withColumn("_before", F.sum("_in").over(earlier) - F.col("_in"))
+    held = (F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_in"))
+    wanted = null_safe_join(ranks, counts, keys).where(held).drop("_in")
+    within = Window.partitionBy(*keys, "_part", "_rank").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = null_safe_join(parted, wanted, [*keys, "_part"]).withColumn("_upto", F.col("_before") + F.sum("_c").over(within))
+    return rows.where(F.col("_upto") > F.col("_rank")).groupBy(*keys, "_rank").agg(F.min("_v").alias("_v"))
+
+
 def approx_quantiles(
     long: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewise.functions.columns import present_double
-from framewise.operators import advice, charts, duplicates, impute, outliers, profile, scale
+from framewise.operators import advice, charts, duplicates, fill_comparison, impute, outliers, profile, scale, trends
 from framewise.sources.tables import read_table
 
 MEASURES = ["temperature", "humidity", "pressure", "battery_pct"]
@@ -37,6 +37,16 @@ def device_time_duplicate_summary(spark: SparkSession, data_dir: str) -> DataFra
     return duplicates.duplicate_summary(readings(spark, data_dir), ["device_id", "read_at"])
 
 
+def fill_methods_compared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps left, centre and spread of every measure after each fill method, worked out without filling."""
+    return fill_comparison.compare_fills(readings(spark, data_dir), "row_no", MEASURES)
+
+
+def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily means of every measure and the slope of its straight line over all readings."""
+    return trends.daily_trend(readings(spark, data_dir), "read_at", MEASURES)
+
+
 def median_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps in the four measures filled with each column's exact median."""
     return impute.impute_median(readings(spark, data_dir), MEASURES)

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from framewise.functions.quantiles import approx_quantiles, exact_quantiles
+from framewise.functions.quantiles import approx_quantiles, exact_quantiles, values_at_ranks
 
 PROBS = [("q1", 0.25), ("median", 0.5), ("q3", 0.75), ("p0", 0.0), ("p1", 1.0)]
 
@@ -48,3 +48,18 @@ def test_approx_quantiles_within_rank_error(spark):
     r = approx_quantiles(df, [], "v", [("median", 0.5)], accuracy=1000).collect()[0]
     lo, hi = np.quantile(vals, [0.5 - 0.002, 0.5 + 0.002])
     assert lo <= r["median"] <= hi
+
+
+def test_values_at_ranks_of_counted_values(spark):
+    """Counts stand for repeated values; ranks outside a group give nothing."""
+    rng = np.random.default_rng(11)
+    groups = {"wide": rng.normal(0, 1, 3000), "outlier": np.append(rng.random(2000).round(2), 1e9), "one": np.array([7.0]), None: np.array([1.0, -np.inf])}
+    rows = [(g, float(v), int(c)) for g, values in groups.items() for v, c in zip(values, rng.integers(1, 9, len(values)))]
+    table = spark.createDataFrame(rows, "g string, _v double, _c long")
+    expected = {}
+    for g in groups:
+        values = np.sort(np.repeat([v for k, v, _ in rows if k == g], [c for k, _, c in rows if k == g]))
+        expected |= {(g, k): values[k] for k in {0, len(values) // 2, len(values) - 1}}
+    ranks = spark.createDataFrame([*expected, ("one", 99), ("none", 0)], "g string, _rank long")
+    got = values_at_ranks(table, ranks, ["g"]).collect()
+    assert {(r.g, r["_rank"]): r["_v"] for r in got} == expected
