@@ -126,14 +126,23 @@ def box_stats(df: DataFrame, columns: Sequence[str], group: str | None = None) -
         keys = [group, "column_name"]
     else:
         long = unpivot_present(df, columns)
-    qs = exact_quantiles(long, keys, "v", [("q1", 0.25), ("median", 0.5), ("q3", 0.75)])
+    # Without a group there is one row of fences per column.
+    return box_by(long, keys, few_groups=group is None)
+
+
+def box_by(long: DataFrame, keys: Sequence[str], few_groups: bool = False) -> DataFrame:
+    """Box figures per group of a long table of present values ``v``, as ``box_stats`` gives them.
+
+    ``few_groups`` says that the schema bounds the number of groups.
+    """
+    keys = list(keys)
+    qs = exact_quantiles(long, keys, "v", [("q1", 0.25), ("median", 0.5), ("q3", 0.75)], few_groups=few_groups)
     fences = qs.select(
         *keys, "q1", "q3",
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lf"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_uf"),
     )
-    # Without a group there is one row of fences per column.
-    joined = null_safe_join(long, fences, keys, broadcast_right=group is None)
+    joined = null_safe_join(long, fences, keys, broadcast_right=few_groups)
     v = F.col("v")
     ext = joined.groupBy(*keys).agg(
         F.min(F.when(v >= F.col("_lf"), v)).alias("_wlo"),

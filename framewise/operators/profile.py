@@ -31,6 +31,10 @@ from framewise.functions.columns import (
 from framewise.functions.quantiles import column_order, exact_quantiles, unpivot_present
 from framewise.operators.stats import column_moments
 
+#: The figures that only numeric columns have.
+NUMERIC_FIGURES = ["mean", "std", "min", "q1", "median", "q3", "max"]
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 def select_by_kind(df: DataFrame, kind: str = NUMERIC, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep the columns of one kind ('numeric', 'text' or 'non-numeric'), in schema order."""
@@ -137,6 +141,8 @@ def _described(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
 def categorical_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column_name, n_unique, top) per text or named column; top ties go to the smallest value."""
     columns = _described(df, columns)
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column_name string, n_unique bigint, top string")
     summary = frequency_summary(frequencies(df, columns))
     out = _keep_every_column(summary, columns, df)
     return out.select("column_name", F.coalesce("n_unique", F.lit(0)).cast("long").alias("n_unique"), "top")
@@ -145,6 +151,8 @@ def categorical_profile(df: DataFrame, columns: Sequence[str] | None = None) ->
 def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column_name, n, n_unique, top, freq) per text or named column."""
     columns = _described(df, columns)
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column_name string, n bigint, n_unique bigint, top string, freq bigint")
     summary = frequency_summary(frequencies(df, columns))
     out = _keep_every_column(summary, columns, df)
     return out.select(
@@ -159,6 +167,9 @@ def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) ->
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column_name, n, mean, std, min, q1, median, q3, max) per numeric column."""
     columns = numeric_columns(df, columns)
+    if not columns:
+        figures = ", ".join(f"{c} double" for c in NUMERIC_FIGURES)
+        return df.sparkSession.createDataFrame([], f"column_name string, n bigint, {figures}")
     moments = column_moments(df, columns)
     qs = exact_quantiles(unpivot_present(df, columns), ["column_name"], "v", [("q1", 0.25), ("median", 0.5), ("q3", 0.75)])
     out = moments.join(qs.drop("n"), "column_name", "left").orderBy(column_order(columns))
@@ -168,6 +179,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None, digits: int | None = 2) -> DataFrame:
     """(column_name, mean, median, std) per numeric column, rounded to ``digits``."""
     columns = numeric_columns(df, columns)
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column_name string, mean double, median double, std double")
     moments = column_moments(df, columns)
     qs = exact_quantiles(unpivot_present(df, columns), ["column_name"], "v", [("median", 0.5)])
     out = moments.join(qs.drop("n"), "column_name", "left").orderBy(column_order(columns))
@@ -175,6 +188,34 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None, digits:
     return out.select("column_name", r("mean").alias("mean"), r("median").alias("median"), r("std").alias("std"))
 
 
+def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per column of any type: counts, most frequent value, and the figures of numeric columns.
+
+    (column_name, n, n_unique, mode_number, mode_text, freq, mean, std, min, q1, median, q3, max).
+    The mode of a numeric column is a number, any other is text, with times to the
+    microsecond; ties go to the smallest value.  What a column's type or lack of values
+    leaves undefined is NULL.
+    """
+    columns = df.columns if columns is None else list(columns)
+    require_columns(df, columns)
+    times = (T.TimestampType, T.TimestampNTZType)
+    written = lambda c: F.date_format(col(c), TIME_FORMAT) if isinstance(dtype_of(df, c), times) else col(c)
+    summary = frequency_summary(frequencies(df.select(*[written(c).alias(c) for c in columns]), columns))
+    out = _keep_every_column(summary, columns, df)
+    nums = numeric_columns(df, columns)
+    out = out.join(describe_numeric(df, nums).drop("n"), "column_name", "left").orderBy(column_order(columns))
+    numeric = F.col("column_name").isin(nums)
+    return out.select(
+        "column_name",
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.coalesce("n_unique", F.lit(0)).cast("long").alias("n_unique"),
+        F.when(numeric, F.col("top_num")).alias("mode_number"),
+        F.when(~numeric, F.col("top")).alias("mode_text"),
+        F.col("freq").cast("long").alias("freq"),
+        *NUMERIC_FIGURES,
+    )
+
+
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, dtype, mean, median, std, n_unique, n_missing) for chosen columns of any kind.
 

@@ -26,6 +26,17 @@ def income_by_household_per_plan(spark: SparkSession, data_dir: str) -> DataFram
     return charts.line_series(responses(spark, data_dir), "household_size", "income", hue="plan")
 
 
+def income_band_by_household_per_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% bootstrap band of mean income per household size for each plan."""
+    band = charts.mean_bootstrap_ci(responses(spark, data_dir), "household_size", "income", "plan")
+    return band.select("hue", "x", "n", "mean", "ci_lo", "ci_hi")
+
+
+def every_column_described(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, most common value and, for numbers, spread of every survey column."""
+    return profile.describe_columns(responses(spark, data_dir))
+
+
 def satisfaction_bars_by_channel_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean satisfaction per channel and plan, channels in first-seen order."""
     return charts.bar_stats(responses(spark, data_dir), "channel", "satisfaction", hue="plan", order_by="row_no")

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from framewise.functions.columns import round_half_even
 from framewise.functions.positions import with_positions
 from framewise.functions.quantiles import exact_quantiles, null_safe_join
+from framewise.operators import cleaning, dashboards
 from framewise.operators.correlation import mirrored_correlations
 from framewise.sources import uploads as U
+from framewise.sources.sinks import write_csv
 from framewise.sources.tables import read_table, work_dir
 
 
@@ -101,41 +103,28 @@ def outlier_fences_by_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart kinds suited to each file, from the kinds of its columns.
-
-    Numeric columns (numbers, or no value at all) suggest a histogram and a box
-    plot; two or more of them a correlation heatmap and a scatter plot; text
-    columns a bar chart; both kinds a box or violin plot by category.  Boolean
-    columns take no part.
-    """
+    """Chart kinds suited to each file, from the kinds of its columns."""
     records = lines(spark, data_dir)
     types = U.column_types(U.cells(records), U.headers(records))
-    is_num = F.col("column_type").isin(U.BIGINT, U.DOUBLE)
-    is_text = F.col("column_type") == U.STRING
-    per = types.groupBy("upload_id").agg(
-        F.array_sort(F.collect_list(F.when(is_num, F.struct("column_position", "column_name")))).alias("_n"),
-        F.array_sort(F.collect_list(F.when(is_text, F.struct("column_position", "column_name")))).alias("_t"),
-    )
-    per = per.select(
-        "upload_id",
-        F.transform("_n", lambda s: s["column_name"]).alias("num"),
-        F.transform("_t", lambda s: s["column_name"]).alias("txt"),
-    )
-    n, t = F.size("num"), F.size("txt")
-    rules = F.array(
-        F.struct(F.lit("histogram").alias("suggestion"), F.col("num").alias("columns"), (n > 0).alias("ok")),
-        F.struct(F.lit("box").alias("suggestion"), F.col("num").alias("columns"), (n > 0).alias("ok")),
-        F.struct(F.lit("correlation_heatmap").alias("suggestion"), F.col("num").alias("columns"), (n >= 2).alias("ok")),
-        F.struct(F.lit("scatter").alias("suggestion"), F.col("num").alias("columns"), (n >= 2).alias("ok")),
-        F.struct(F.lit("bar").alias("suggestion"), F.col("txt").alias("columns"), (t > 0).alias("ok")),
-        F.struct(
-            F.lit("box_or_violin_by_category").alias("suggestion"),
-            F.concat(F.col("txt"), F.col("num")).alias("columns"),
-            ((n > 0) & (t > 0)).alias("ok"),
-        ),
-    )
-    out = per.select("upload_id", F.inline(rules)).where("ok")
-    return out.select("upload_id", "suggestion", "columns").orderBy("upload_id", "suggestion")
+    return dashboards.suggested_charts(types).orderBy("upload_id", "suggestion")
+
+
+def dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data of every suggested chart of every file."""
+    return dashboards.chart_data(lines(spark, data_dir))
+
+
+def cleaned_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every cell of the cleaned files.
+
+    The cleaned files are written below ``out_dir``/files, one CSV for each upload, and
+    ``out_dir``/dropped says how many repeated records each one lost.
+    """
+    out_dir = out_dir or work_dir(spark, "cleaned-uploads")
+    cleaned = cleaning.clean_files(lines(spark, data_dir))
+    cleaning.write_files(cleaned, f"{out_dir}/files")
+    write_csv(cleaned.dropped.orderBy("upload_id"), f"{out_dir}/dropped")
+    return cleaning.cells(cleaned)
 
 
 def record_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from framewise.functions.positions import with_positions
+
 # The texts pandas reads as missing by default (the empty string first).
 MISSING_TOKENS = [
     "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null",
@@ -76,9 +78,26 @@ def normalized_fields(fields: Column) -> Column:
     return F.transform(fields, lambda f: F.when(is_missing_field(f), F.lit(None).cast("string")).otherwise(f))
 
 
+def numbered_records(lines: DataFrame) -> DataFrame:
+    """``records`` with ``record_no``, their place in their file from 0; parsed once and written."""
+    placed = with_positions(records(lines), ["upload_id", "line_no"], "_place")
+    starts = placed.groupBy("upload_id").agg(F.min("_place").alias("_start"))
+    return placed.join(starts, "upload_id").withColumn("record_no", F.col("_place") - F.col("_start")).drop("_place", "_start")
+
+
+def csv_field(field: Column) -> Column:
+    """A field as it stands in a CSV record: quoted where it has commas, quotes, line breaks or edge spaces."""
+    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(field.rlike(r'[",\r\n]|^\s|\s$'), quoted).otherwise(field)
+
+
 def cells(lines: DataFrame) -> DataFrame:
     """(upload_id, line_no, column_position, column_name, field, missing): one row per cell."""
-    recs = records(lines)
+    return cells_of(records(lines))
+
+
+def cells_of(recs: DataFrame) -> DataFrame:
+    """The cells of ``records``."""
     exploded = recs.select("upload_id", "line_no", "names", F.posexplode("fields").alias("column_position", "field"))
     return exploded.select(
         "upload_id",
