@@ -31,6 +31,8 @@ FAR_CHARACTERS = 0.24
 OFF_CHARACTERS = 0.145
 OFF_WORDS = 0.27
 MIN_CHARACTERS = 200
+#: Tables with one row per language are sent to every task up to so many rows.
+FEW_LANGUAGES = 10_000
 MIN_WORDS = 50
 
 
@@ -137,6 +139,15 @@ def measure(docs: DataFrame) -> DataFrame:
     }).drop("_words", "_rest")
 
 
+def by_language(table: DataFrame, name: str) -> DataFrame:
+    """``table``, one short row per language, written and ready to be joined to texts.
+
+    A join dealt by language would put all texts of one into one task.
+    """
+    table = staged(table, name)
+    return F.broadcast(table) if table.count() <= FEW_LANGUAGES else table
+
+
 def usual_histograms(rows: DataFrame) -> DataFrame:
     """(_language, _usual_characters, _usual_common): mean histograms of the texts near their language's median.
 
@@ -147,8 +158,7 @@ def usual_histograms(rows: DataFrame) -> DataFrame:
     bins = {"characters": 6, "common": len(COMMON_WORDS) + 1}
     looks = rows.select("_language", *bins).distinct()
     middle = F.array(*[F.percentile(F.round(F.col("characters")[i], 3), 0.5) for i in range(bins["characters"])])
-    # One short row per language; a join dealt by language would put all texts of one into one task.
-    medians = F.broadcast(looks.groupBy("_language").agg(middle.alias("_median")))
+    medians = by_language(looks.groupBy("_language").agg(middle.alias("_median")), "median-histograms")
     near = looks.join(medians, "_language").where(distance(F.col("characters"), F.col("_median")) <= FAR_CHARACTERS)
     means = [F.array(*[F.avg(F.col(c)[i]) for i in range(n)]).alias(f"_usual_{c}") for c, n in bins.items()]
     return near.groupBy("_language").agg(*means)
@@ -167,7 +177,7 @@ def judge(measured: DataFrame) -> DataFrame:
     rows = staged(measured.drop(*added), "measured").withColumn("_language", F.coalesce("lang", F.lit("")))
     long_enough = (F.col("n_words") >= MIN_WORDS) & (F.col("word_chars") >= MIN_CHARACTERS)
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    usual = usual_histograms(rows.where(long_enough & ~base_failed))
+    usual = by_language(usual_histograms(rows.where(long_enough & ~base_failed)), "usual-histograms")
     characters, common = F.col("character_distance"), F.col("word_distance")
     far = (characters > FAR_CHARACTERS) | ((characters > OFF_CHARACTERS) & (common > OFF_WORDS))
     return (
