@@ -30,6 +30,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +62,15 @@ def _read_outputs(spark: SparkSession, state_dir: str, output: str, schema: str)
 def _latest_snapshot(spark: SparkSession, state_dir: str, output: str, schema: str, before: int | None = None) -> DataFrame:
     """The output of the latest batch, or of the latest one before batch ``before``.
 
-    Snapshots rewrite the whole result, so only that batch's folder is read.
+    Snapshots rewrite the whole result, so only that batch's folder is read.  It is
+    found by its number; earlier folders are listed only if that one is missing.
     """
+    if before:
+        try:
+            return spark.read.parquet(f"{state_dir}/{output}/batch_id={before - 1}")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
     batches = _read_outputs(spark, state_dir, output, schema)
     ids = {int(found[1]) for file in batches.inputFiles() if (found := re.search(r"/batch_id=(\d+)/", file))}
     last = max((i for i in ids if before is None or i < before), default=-1)
@@ -323,7 +331,7 @@ def csv_ingest_stream(files: DataFrame, lines: DataFrame, state_dir: str) -> Non
     def handle(batch: DataFrame, batch_id: int) -> None:
         mine = lines.join(batch.select("upload_id"), "upload_id", "left_semi")
         cells = U.cells(mine)
-        types = U.column_types(cells).persist()
+        types = U.column_types(cells, U.headers(mine)).persist()
         _write_batch(types, state_dir, "schemas", batch_id)
         typed = U.typed_cells(cells, types)
         typed.write.mode("overwrite").partitionBy("upload_id").parquet(_batch_path(state_dir, "typed", batch_id))

@@ -99,3 +99,13 @@ def test_profile_and_flags_are_current_after_every_batch(spark, arrivals):
         flags = jobs.outlier_flags_result(spark, f"{state}-flags", threshold=1.0).where("is_outlier")
         exp = [r[0] for r in ROWS[: 3 * i + 3] if r[2] is not None and r[2] == r[2] and got["std"] and abs(r[2] - got["mean"]) > got["std"]]
         assert sorted(r["row_no"] for r in flags.collect()) == exp
+
+
+def test_csv_ingest_lists_files_with_only_a_header(spark, tmp_path):
+    """Made-up uploads: one with records, one whose upload holds nothing but its header."""
+    lines = spark.createDataFrame([(1, 0, "a,b"), (1, 1, "1,x"), (2, 0, "c,d")], "upload_id long, line_no int, line string")
+    spark.createDataFrame([(1,), (2,)], "upload_id long").write.parquet(f"{tmp_path}/files")
+    files = spark.readStream.schema("upload_id long").parquet(f"{tmp_path}/files")
+    jobs.csv_ingest_stream(files, lines, f"{tmp_path}/state")
+    rows = jobs.csv_ingest_result(spark, f"{tmp_path}/state").collect()
+    assert [tuple(r) for r in rows] == [(1, 0, "a", "bigint", 1, 0), (1, 1, "b", "string", 1, 0), (2, 0, "c", "double", 0, 0), (2, 1, "d", "double", 0, 0)]
