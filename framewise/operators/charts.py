@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from framewise.functions.accumulators import grid_densities
 from framewise.functions.columns import NUMERIC, col, dtype_of, is_missing, kind_of, present, present_double, require_columns, require_numeric
 from framewise.functions.quantiles import approx_quantiles, exact_quantiles, null_safe_join, unpivot_present
 from framewise.functions.resampling import bootstrap_partials
+from framewise.sources.tables import broadcast_if_small, staged
 
 Z95 = 1.959963984540054
 
@@ -291,9 +293,9 @@ def violin_density(df: DataFrame, x: str, y: str, grid: int = 100, cut: float =
     """(x, grid_index, y, density): Gaussian kernel density of y per category.
 
     Bandwidth h = s·n^(−1/5) (Scott's rule, sample s); ``grid`` points from
-    min − cut·h to max + cut·h.  Rows are first reduced to a (category, value,
-    count) table, so repeated values cost one term each.  Categories with
-    s = 0 or n < 2 give no rows.
+    min − cut·h to max + cut·h.  The grids, one row per category, are sent to the
+    rows where their measured size allows, and each task adds up the grid's sums, so
+    rows aren't multiplied or moved.  Categories with s = 0 or n < 2 give no rows.
     """
     require_columns(df, [x, y])
     kept = _drop_missing(df, [x, y])
@@ -306,18 +308,17 @@ def violin_density(df: DataFrame, x: str, y: str, grid: int = 100, cut: float =
     ).withColumn("_g0", F.col("_min") - cut * F.col("_h")).withColumn(
         "_step", ((F.col("_max") + cut * F.col("_h")) - (F.col("_min") - cut * F.col("_h"))) / float(grid - 1)
     )
-    freq = base.groupBy("x", "v").agg(F.count(F.lit(1)).alias("_c"))
-    joined = null_safe_join(freq, stats, ["x"])
-    pts = joined.select("x", "v", "_c", "_n", "_h", "_g0", "_step", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_index"))
-    g = F.col("_g0") + F.col("grid_index") * F.col("_step")
-    u = (g - F.col("v")) / F.col("_h")
-    term = F.col("_c") * F.exp(-0.5 * u * u) / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))
-    dens = pts.groupBy("x", "grid_index").agg(F.sum(term).alias("density"))
-    grid_pts = stats.select("x", "_g0", "_step", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_index"))
-    out = null_safe_join(grid_pts, dens, ["x", "grid_index"])
+    stats = staged(stats, "grids")
+    grids = broadcast_if_small(stats.select(F.col("x").alias("_x"), F.col("_g0").alias("g0"), F.col("_step").alias("step"), F.col("_h").alias("h")))
+    values = base.join(grids, F.col("x") == F.col("_x")).select("x", "v", "g0", "step", "h")
+    sums = T.StructType([base.schema["x"], T.StructField("sums", T.ArrayType(T.DoubleType()))])
+    partial = values.mapInArrow(grid_densities(grid), sums).select("x", F.posexplode("sums").alias("grid_index", "sum"))
+    scale = F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi)
+    dens = partial.groupBy("x", "grid_index").agg(F.sum("sum").alias("sum"))
+    out = dens.join(stats.withColumnRenamed("x", "_x"), F.col("x") == F.col("_x"))
     return out.select(
         "x",
         F.col("grid_index").cast("int"),
         (F.col("_g0") + F.col("grid_index") * F.col("_step")).alias("y"),
-        "density",
+        (F.col("sum") / scale).alias("density"),
     ).orderBy("x", "grid_index")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewise.functions.columns import present_double
-from framewise.operators import advice, charts, duplicates, fill_comparison, impute, outliers, profile, scale, trends
+from framewise.operators import advice, charts, duplicates, fill_comparison, gaps, impute, outliers, profile, scale, series, trends
 from framewise.sources.tables import read_table
 
 MEASURES = ["temperature", "humidity", "pressure", "battery_pct"]
@@ -47,6 +47,16 @@ def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_trend(readings(spark, data_dir), "read_at", MEASURES)
 
 
+def drop_outs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken run of missing values of each measure, to tell long drop-outs from single gaps."""
+    return gaps.missing_runs(readings(spark, data_dir), "row_no", MEASURES)
+
+
+def hourly_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly means of every measure for each device, without holes, gaps carried forward."""
+    return series.hourly_series(readings(spark, data_dir), "device_id", "read_at", MEASURES)
+
+
 def median_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps in the four measures filled with each column's exact median."""
     return impute.impute_median(readings(spark, data_dir), MEASURES)
@@ -250,3 +260,35 @@ SELECT column_name, round_even(avg(x), 2) AS mean, round_even(median(x), 2) AS m
   round_even(stddev_samp(x), 2) AS std
 FROM v GROUP BY column_name
 """
+
+DROP_OUTS_SQL = """
+WITH placed AS (SELECT *, row_number() OVER (ORDER BY row_no) AS place FROM readings),
+gaps AS (
+  SELECT 'temperature' AS column_name, row_no, place FROM placed WHERE temperature IS NULL OR isnan(temperature)
+  UNION ALL SELECT 'humidity', row_no, place FROM placed WHERE humidity IS NULL OR isnan(humidity)
+  UNION ALL SELECT 'pressure', row_no, place FROM placed WHERE pressure IS NULL OR isnan(pressure)
+  UNION ALL SELECT 'battery_pct', row_no, place FROM placed WHERE battery_pct IS NULL),
+runs AS (SELECT *, place - row_number() OVER (PARTITION BY column_name ORDER BY place) AS run FROM gaps)
+SELECT column_name, min(row_no) AS first_row_no, max(row_no) AS last_row_no, count(*) AS n
+FROM runs GROUP BY column_name, run
+"""
+
+HOURLY_BY_DEVICE_SQL = """
+WITH present AS (
+  SELECT device_id, date_trunc('hour', read_at) AS hour, battery_pct,
+    CASE WHEN NOT isnan(temperature) THEN temperature END AS temperature,
+    CASE WHEN NOT isnan(humidity) THEN humidity END AS humidity,
+    CASE WHEN NOT isnan(pressure) THEN pressure END AS pressure
+  FROM readings WHERE read_at IS NOT NULL),
+means AS (
+  SELECT device_id, hour, count(*) AS n, avg(temperature) AS temperature, avg(humidity) AS humidity,
+    avg(pressure) AS pressure, avg(battery_pct) AS battery_pct
+  FROM present GROUP BY ALL),
+spans AS (SELECT device_id, min(hour) AS lo, max(hour) AS hi FROM means GROUP BY device_id),
+hours AS (SELECT device_id, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour FROM spans)
+SELECT device_id, hour, coalesce(n, 0) AS n,
+  last_value(temperature IGNORE NULLS) OVER w AS temperature, last_value(humidity IGNORE NULLS) OVER w AS humidity,
+  last_value(pressure IGNORE NULLS) OVER w AS pressure, last_value(battery_pct IGNORE NULLS) OVER w AS battery_pct
+FROM hours LEFT JOIN means USING (device_id, hour)
+WINDOW w AS (PARTITION BY device_id ORDER BY hour)
+"""

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.operators import advice, charts, correlation, duplicates, outliers, profile, report, scale
+from framewise.operators import advice, charts, correlation, duplicates, labels, outliers, profile, report, scale, versions
 from framewise.operators.approx import busiest_values, describe_numeric_approx, distinct_estimates
 from framewise.sources.tables import read_table, work_dir
 
 MEASURES = ["distance_km", "fare", "tip"]
 CORRELATED = ["passengers", "distance_km", "fare", "tip", "surcharge", "rating"]
+LABELS = ["pickup_zone", "dropoff_zone", "vehicle_type", "payment_type"]
 TEXT_AND_KEYS = ["driver_id", "pickup_zone", "dropoff_zone", "vehicle_type", "payment_type", "notes"]
 
 
@@ -28,6 +29,16 @@ def overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.table_overview(rides(spark, data_dir))
 
 
+def trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each repeated trip changed from its version before; nothing where it is a plain copy."""
+    return versions.version_changes(rides(spark, data_dir), ["ride_id"], "row_no")
+
+
+def one_spelling_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones, vehicle and payment types, each label in its most frequent spelling."""
+    return labels.harmonized(rides(spark, data_dir).select("row_no", *LABELS), LABELS)
+
+
 def columns_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing count and share for the columns that have gaps."""
     return profile.missing_report(rides(spark, data_dir), only_missing=True)
@@ -491,3 +502,27 @@ FARE_BY_PASSENGERS_BARS_SQL = """
 SELECT (row_number() OVER (ORDER BY passengers) - 1)::INTEGER AS position, passengers AS x, count(*) AS n, avg(fare) AS mean
 FROM rides WHERE passengers IS NOT NULL AND fare IS NOT NULL AND NOT isnan(fare) GROUP BY passengers
 """
+
+_COMPARED = [
+    "driver_id", "pickup_zone", "dropoff_zone", "vehicle_type", "payment_type", "pickup_at", "dropoff_at", "passengers",
+    "distance_km", "fare", "tip", "surcharge", "cancel_fee", "rating", "is_shared", "notes",
+]
+
+TRIP_CORRECTIONS_SQL = f"""
+WITH pairs AS (
+  SELECT row_no, ride_id, lag(row_no) OVER w AS previous_row_no,
+    {", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END AS {c}" for c in _COMPARED)}
+  FROM rides WINDOW w AS (PARTITION BY ride_id ORDER BY row_no))
+SELECT row_no, ride_id, previous_row_no, list_filter([{", ".join(_COMPARED)}], lambda c: c IS NOT NULL) AS changed_columns
+FROM pairs WHERE previous_row_no IS NOT NULL
+"""
+
+_USUAL_SPELLING = """
+  (SELECT spelling, first_value(spelling) OVER (PARTITION BY label ORDER BY n DESC, spelling) AS usual FROM (
+    SELECT {0} AS spelling, lower(trim(nfc_normalize({0}), ' ' || chr(9) || chr(10) || chr(13))) AS label, count(*) AS n
+    FROM rides WHERE {0} IS NOT NULL GROUP BY ALL)) AS of_{0} ON of_{0}.spelling = rides.{0}"""
+
+ONE_SPELLING_PER_LABEL_SQL = f"""
+SELECT row_no, {", ".join(f"of_{c}.usual AS {c}" for c in LABELS)}
+FROM rides {" ".join("LEFT JOIN" + _USUAL_SPELLING.format(c) for c in LABELS)}
+"""

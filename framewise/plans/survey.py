@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 
-from framewise.operators import charts, correlation, duplicates, impute, outliers, profile, report, scale
+from framewise.operators import association, charts, correlation, duplicates, impute, outliers, profile, report, scale
 from framewise.plans.readings import scaling_comparison
 from framewise.sources.sinks import read_csv_export, write_csv
 from framewise.sources.tables import read_table, work_dir
 
 ANSWERS = ["age", "income", "household_size", "satisfaction"]
+RELATED = ["country", "age", "income", "household_size", "satisfaction", "channel", "plan", "would_recommend"]
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "responses")
 
 
+def related_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly any two answers are related, text and yes/no answers included."""
+    return association.relationship_strength(responses(spark, data_dir), RELATED)
+
+
 def satisfaction_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean satisfaction at each age (line chart points)."""
     return charts.line_series(responses(spark, data_dir), "age", "satisfaction")
@@ -347,3 +355,24 @@ UNION ALL SELECT 'categorical', column_name, 'n_unique', n_unique::DOUBLE, NULL
 UNION ALL SELECT 'categorical', column_name, 'top', NULL, top FROM cat
 UNION ALL SELECT 'top_values', column_name, 'top_' || rk, c::DOUBLE, value FROM r WHERE rk <= 5
 """
+
+
+def _relationship_sql(x: str, y: str) -> str:
+    """SQL for one pair: Pearson's r, the correlation ratio or Cramér's V, by the kinds of the two columns."""
+    pair = f"SELECT '{x}' AS column_x, '{y}' AS column_y, count(*) AS n, "
+    rows = f"(SELECT {x} AS x, {y} AS y FROM responses WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
+    enough = "count(DISTINCT x) > 1 AND count(DISTINCT y) > 1"
+    if x in ANSWERS and y in ANSWERS:
+        return f"{pair} CASE WHEN {enough} THEN abs(corr(x, y)) END AS strength FROM {rows} WHERE NOT isnan(x::DOUBLE) AND NOT isnan(y::DOUBLE)"
+    if x in ANSWERS or y in ANSWERS:
+        number, group = ("x", "y") if x in ANSWERS else ("y", "x")
+        means = f"(SELECT *, avg({number}) OVER (PARTITION BY {group}) AS m FROM {rows} WHERE NOT isnan({number}::DOUBLE))"
+        return f"{pair} CASE WHEN {enough} THEN sqrt(var_pop(m) / var_pop({number})) END AS strength FROM {means}"
+    table = f"(SELECT x, y, count(*) AS o, sum(count(*)) OVER (PARTITION BY x) AS a, sum(count(*)) OVER (PARTITION BY y) AS b FROM {rows} GROUP BY x, y)"
+    return (
+        f"SELECT '{x}' AS column_x, '{y}' AS column_y, coalesce(sum(o), 0)::BIGINT AS n, CASE WHEN {enough} THEN "
+        f"sqrt((sum(o::DOUBLE * o / (a * b)) - 1) / (least(count(DISTINCT x), count(DISTINCT y)) - 1)) END AS strength FROM {table}"
+    )
+
+
+RELATED_ANSWERS_SQL = " UNION ALL ".join(_relationship_sql(x, y) for x, y in combinations(RELATED, 2))

@@ -6,6 +6,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Tables of at most so many characters are sent to every executor.
+BROADCAST_CHARACTERS = 32_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +38,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_CHARACTERS) -> DataFrame:
+    """Mark a written table for a broadcast join if its measured size is at most ``limit`` characters.
+
+    A larger one is returned as it is, and Spark joins it by shuffling both sides.
+    """
+    size = df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(df) if (size or 0) <= limit else df

@@ -62,6 +62,11 @@ CASES = [
     (survey.age_income_correlation, survey.AGE_INCOME_CORRELATION_SQL),
     (survey.csv_export, survey.CSV_EXPORT_SQL),
     (survey.analysis_report, survey.ANALYSIS_REPORT_SQL),
+    (readings.drop_outs, readings.DROP_OUTS_SQL),
+    (readings.hourly_by_device, readings.HOURLY_BY_DEVICE_SQL),
+    (rides.trip_corrections, rides.TRIP_CORRECTIONS_SQL),
+    (rides.one_spelling_per_label, rides.ONE_SPELLING_PER_LABEL_SQL),
+    (survey.related_answers, survey.RELATED_ANSWERS_SQL),
 ]
 
 
