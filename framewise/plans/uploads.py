@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from framewise.functions.columns import round_half_even
 from framewise.functions.positions import with_positions
 from framewise.functions.quantiles import exact_quantiles, null_safe_join
-from framewise.operators import cleaning, dashboards
+from framewise.operators import cleaning, dashboards, file_tables
 from framewise.operators.correlation import mirrored_correlations
 from framewise.sources import uploads as U
 from framewise.sources.sinks import write_csv
-from framewise.sources.tables import read_table, work_dir
+from framewise.sources.tables import read_table, staged, work_dir
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +127,34 @@ def cleaned_files(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return cleaning.cells(cleaned)
 
 
+def combined_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every cell of the tables that files with the same header form together.
+
+    ``out_dir``/tables holds one table per header as JSON Lines; ``out_dir``/copies lists
+    the files left out with the earlier file that each one repeats.
+    """
+    out_dir = out_dir or work_dir(spark, "combined-uploads")
+    copies = staged(repeated_uploads(spark, data_dir), "copies")
+    records = file_tables.combined_records(lines(spark, data_dir), copies)
+    file_tables.write_tables(records, "table_id", ["upload_id", "record_no"], f"{out_dir}/tables")
+    write_csv(copies, f"{out_dir}/copies")
+    return file_tables.combined_values(records)
+
+
+def quarantined_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every defect of every uploaded file's records.
+
+    ``out_dir``/quarantine holds the records with defects and their reasons, ``out_dir``/kept
+    all others as JSON Lines for each upload, and ``out_dir``/counts how many there are of both.
+    """
+    out_dir = out_dir or work_dir(spark, "checked-uploads")
+    checked = file_tables.check_files(lines(spark, data_dir))
+    checked.quarantined.drop("numeric").write.parquet(f"{out_dir}/quarantine")
+    file_tables.write_tables(checked.kept, "upload_id", ["record_no"], f"{out_dir}/kept")
+    write_csv(checked.counts.orderBy("upload_id"), f"{out_dir}/counts")
+    return file_tables.defects_of(checked)
+
+
 def record_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 0-based row_id for every data record in (upload_id, line_no) order."""
     return record_positions_of(lines(spark, data_dir))

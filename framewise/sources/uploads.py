@@ -64,13 +64,16 @@ def headers(lines: DataFrame) -> DataFrame:
 
 
 def records(lines: DataFrame) -> DataFrame:
-    """(upload_id, line_no, fields): data records, empty ones skipped, fields padded to the header width."""
+    """(upload_id, line_no, fields, names, n_fields): data records, empty ones skipped.
+
+    ``fields`` are padded or cut to the header's width; ``n_fields`` says how many the record has.
+    """
     data = lines.where((F.col("line_no") > 0) & (F.col("line") != "")).select(
         "upload_id", "line_no", split_fields(F.col("line")).alias("_raw")
     )
     joined = data.join(headers(lines), "upload_id")
     padded = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda i: F.get(F.col("_raw"), i))
-    return joined.select("upload_id", "line_no", padded.alias("fields"), "names")
+    return joined.select("upload_id", "line_no", padded.alias("fields"), "names", F.size("_raw").alias("n_fields"))
 
 
 def normalized_fields(fields: Column) -> Column:
@@ -91,6 +94,21 @@ def csv_field(field: Column) -> Column:
     return F.when(field.rlike(r'[",\r\n]|^\s|\s$'), quoted).otherwise(field)
 
 
+def json_record(names: Column, numeric: Column, fields: Column) -> Column:
+    """A record as one JSON object, numbers as numbers and missing fields as null."""
+
+    def value(of: Column) -> Column:
+        # Without the brackets of the array around it.
+        listed = F.to_json(F.array(of), {"ignoreNullFields": "false"})
+        return F.substring(listed, F.lit(2), F.length(listed) - 2)
+
+    pairs = F.transform(
+        F.arrays_zip(names.alias("label"), numeric.alias("numeric"), fields.alias("field")),
+        lambda c: F.concat(value(c.label), F.lit(":"), F.when(c.numeric, value(c.field.try_cast("double"))).otherwise(value(c.field))),
+    )
+    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+
+
 def cells(lines: DataFrame) -> DataFrame:
     """(upload_id, line_no, column_position, column_name, field, missing): one row per cell."""
     return cells_of(records(lines))
