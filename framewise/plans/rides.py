@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.operators import advice, charts, correlation, duplicates, labels, outliers, profile, report, scale, versions
+from framewise.operators import advice, charts, correlation, duplicates, labels, learned_fill, outliers, profile, report, scale, versions
 from framewise.operators.approx import busiest_values, describe_numeric_approx, distinct_estimates
+from framewise.sources.sinks import write_csv
 from framewise.sources.tables import read_table, work_dir
 
 MEASURES = ["distance_km", "fare", "tip"]
 CORRELATED = ["passengers", "distance_km", "fare", "tip", "surcharge", "rating"]
 LABELS = ["pickup_zone", "dropoff_zone", "vehicle_type", "payment_type"]
+FARE_CLUES = ["distance_km", "passengers", "tip", "surcharge", "cancel_fee", "rating", "is_shared", *LABELS]
 TEXT_AND_KEYS = ["driver_id", "pickup_zone", "dropoff_zone", "vehicle_type", "payment_type", "notes"]
 
 
@@ -39,6 +41,19 @@ def one_spelling_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.harmonized(rides(spark, data_dir).select("row_no", *LABELS), LABELS)
 
 
+def fares_estimated(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Missing fares filled with an estimate learned from the trip's other columns.
+
+    ``out_dir``/error holds the estimate's error on trips kept out of the learning.
+    """
+    out_dir = out_dir or work_dir(spark, "estimated-fares")
+    minutes = (F.col("dropoff_at") - F.col("pickup_at")).cast("interval second").cast("decimal(20,6)").cast("double") / 60
+    trips = rides(spark, data_dir).withColumns({"minutes": minutes, "hour": F.hour("pickup_at").cast("string")})
+    filled = learned_fill.fill_learned(trips, "fare", ["minutes", "hour", *FARE_CLUES])
+    write_csv(filled.error, f"{out_dir}/error")
+    return filled.rows.select("row_no", "fare", "estimate", "filled")
+
+
 def columns_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing count and share for the columns that have gaps."""
     return profile.missing_report(rides(spark, data_dir), only_missing=True)
