@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
+from framewise.operators import dashboards
 from framewise.plans import uploads
 from framewise.sources.uploads import MISSING_TOKENS
 
@@ -114,3 +115,12 @@ def test_dashboard_figures(spark, scratch):
     split = one[(one.suggestion == "box_or_violin_by_category") & (one.by_column == "b c") & (one.category == "x")].set_index("figure").y
     assert (split["n"], split["median"]) == (3, 1)
     assert data[data.upload_id == 3].y.isna().all()
+
+
+def test_dashboards_deal_out_each_file_once_per_chart(spark, small_dir, monkeypatch):
+    whole = uploads.dashboard_data(spark, small_dir)
+    assert whole._jdf.queryExecution().sparkPlan().toString().count("Join") <= 1
+    exchanges = whole._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert exchanges <= 9  # six charts, and what finds the charts without data
+    monkeypatch.setattr(dashboards, "WHOLE_FILE_RECORDS", 20)
+    assert Counter(uploads.dashboard_data(spark, small_dir).collect()) == Counter(whole.collect())
