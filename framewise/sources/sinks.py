@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: A file with quoted line breaks is read by one task, so files hold so many records at most.
+RECORDS_PER_FILE = 250_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 CSV_WRITE_OPTIONS = {
@@ -32,7 +34,7 @@ _NO_NULL_TEXT = "\u0000"
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as a folder of CSV files with a header; returns ``path``."""
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", RECORDS_PER_FILE).csv(path)
     return path
 
 

@@ -3,6 +3,7 @@ import os
 
 import pytest
 
+from framewise.sources import sinks
 from framewise.sources.csv_files import read_csv_inferred
 from framewise.sources.sinks import read_csv_export, read_json_lines, write_csv, write_json_lines
 from framewise.sources.uploads import split_fields
@@ -45,6 +46,15 @@ def test_csv_and_json_round_trip_keep_text_and_nulls(spark, scratch):
     assert '"s":null' in text
 
 
+def test_csv_export_is_cut_into_files_of_a_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "RECORDS_PER_FILE", 10, raising=False)
+    df = spark.range(35).selectExpr("id", "concat('line\\nbreak ', id) AS note").coalesce(1)
+    path = write_csv(df, os.path.join(scratch, "csv"))
+    sizes = [spark.read.options(header=True, multiLine=True).csv(f).count() for f in glob.glob(f"{path}/*.csv")]
+    assert sorted(sizes) == [5, 10, 10, 10]
+    assert sorted(read_csv_export(spark, path, df.schema).collect()) == sorted(df.collect())
+
+
 @pytest.mark.parametrize(
     "line,fields",
     [
