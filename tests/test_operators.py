@@ -180,3 +180,15 @@ def test_removing_duplicates_keeps_negative_zero(spark):
     for keep in ("none", "first"):
         kept = duplicates.drop_duplicated(df, ["v"], keep, "row_id").orderBy("row_id").collect()
         assert [str(r["v"]) for r in kept] == ["-0.0", "1.0"]
+
+
+@pytest.mark.parametrize("draw", [charts.histogram_by, charts.box_by])
+def test_values_of_large_groups_are_not_sorted_by_group(spark, draw):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = draw(spark.range(1_000).selectExpr("id % 2 AS g", "cast(id AS double) AS v"), ["g"])._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") >= 1
+    assert plan.count("SortMergeJoin") == 1  # of two tables with a row per bin or group
