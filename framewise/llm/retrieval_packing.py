@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewise.llm.packing import WordIds
+from framewise.llm.packing import word_ids
 from framewise.sources.tables import staged
 
 #: BM25's usual saturation of repeated terms and weight of lengths.
@@ -43,7 +43,7 @@ def tokenised(tokenizer_json: str, vocabulary: int, end_id: int, capacity: int):
     """mapInArrow function: (doc_id, text) -> full windows of long documents, and what is left with its ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(tokenizer_json), end_id.to_bytes(4, "little")
+        words, end = word_ids(tokenizer_json), end_id.to_bytes(4, "little")
         first, second, wide = token_ranks(vocabulary, 1), token_ranks(vocabulary, 2), id_type(vocabulary)
         names = [field.split(" ")[0] for field in TEXTS.split(", ")]
         types = [pa.int32(), *[pa.int64()] * 5, pa.binary()]
