@@ -26,6 +26,7 @@ from framewise.llm.rows import with_own_ids
 from framewise.llm.words import WordHasher, hashed_batches, run_hashes, text_batches
 
 BITMAP_BITS = 22  # of the number of 64-bit cells: 32 MB
+CELLS = "cell long, mask long"
 REMOVED = "array<struct<first:int,last:int>>"
 
 
@@ -37,15 +38,15 @@ def _cells(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return h & np.uint64((1 << BITMAP_BITS) - 1), mask
 
 
-def bitmap_of(hashes: DataFrame) -> np.ndarray:
-    """Bitmap of a table's column h: three bits in one cell for each hash.  Its size is fixed."""
+def _cell_rows(h: np.ndarray) -> pa.RecordBatch:
+    """The bits that hashes set, as rows for ``bitmap_of``."""
+    cell, mask = _cells(h)
+    return pa.RecordBatch.from_arrays([pa.array(cell.view(np.int64)), pa.array(mask.view(np.int64))], ["cell", "mask"])
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cell, mask = _cells(batch.column("h").to_numpy().view(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(cell.view(np.int64)), pa.array(mask.view(np.int64))], ["cell", "mask"])
 
-    found = hashes.mapInArrow(cells, "cell long, mask long").groupBy("cell").agg(F.bit_or("mask").alias("mask")).toArrow()
+def bitmap_of(cells: DataFrame) -> np.ndarray:
+    """Bitmap of the hashes behind ``cells`` (cell, mask): three bits in one cell for each hash.  Its size is fixed."""
+    found = cells.groupBy("cell").agg(F.bit_or("mask").alias("mask")).toArrow()
     bitmap = np.zeros(1 << BITMAP_BITS, np.uint64)
     bitmap[found.column("cell").to_numpy()] = found.column("mask").to_numpy().view(np.uint64)
     return bitmap
@@ -81,9 +82,10 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         for batch, h, first, counts in hashed_batches(batches):
             runs, whole, row = _runs(h, counts, block)
             laid = whole & ((np.arange(len(runs)) - first[row[: len(runs)]]) % block == 0)
-            yield pa.RecordBatch.from_arrays([pa.array(runs[laid].view(np.int64))], ["h"])
+            yield _cell_rows(runs[laid])
 
-    index = spark.sparkContext.broadcast(bitmap_of(texts.mapInArrow(blocks, "h long")))
+    # One Python step hashes the texts and makes the cells: each step in a task needs a worker, which keeps its memory.
+    index = spark.sparkContext.broadcast(bitmap_of(texts.mapInArrow(blocks, CELLS)))
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, h, first, counts in hashed_batches(batches):
@@ -95,7 +97,13 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     met = texts.mapInArrow(probes, "doc_id long, h long, laid boolean").groupBy("h")
     anchors = met.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.bool_or("laid").alias("laid"))
-    shared = spark.sparkContext.broadcast(bitmap_of(anchors.where("laid and low < high").select("h")))
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _cell_rows(batch.column("h").to_numpy().view(np.uint64))
+
+    recurring = anchors.where("laid and low < high").select("h")
+    shared = spark.sparkContext.broadcast(bitmap_of(recurring.mapInArrow(cells, CELLS)))
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, h, first, counts in hashed_batches(batches):

@@ -80,3 +80,8 @@ def test_accented_words_need_no_normalising_and_are_kept_between_tasks():
     words.normalizer = None
     assert np.frombuffer(words.of_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
     assert word_ids(vocabulary_json) is word_ids(vocabulary_json)
+
+
+def test_the_plan_needs_no_python_workers(documents):
+    packed = pack(documents(["one two", "three"]), VOCABULARY, 8)
+    assert "LogicalRDD" not in packed._jdf.queryExecution().optimizedPlan().toString()

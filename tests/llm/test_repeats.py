@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from framewise.llm import words
 from framewise.llm.repeats import without_repeats
 from tests.llm.conftest import ODD_TEXTS
@@ -66,3 +68,16 @@ def test_word_hashes_do_not_depend_on_slices(monkeypatch):
     monkeypatch.setattr(words, "SLICE_BYTES", 6000)
     small = words.WordHasher()
     assert (small.hashes(data, starts, ends) == one).all()
+
+
+def test_texts_are_hashed_by_one_python_step(spark, documents, prose, monkeypatch):
+    """A second step in the same task would need a worker of its own."""
+    plans, collect = [], DataFrame.toArrow
+
+    def noted(table):
+        plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        return collect(table)
+
+    monkeypatch.setattr(DataFrame, "toArrow", noted)
+    without_repeats(documents([" ".join(prose(60)) for _ in range(3)]), 10)
+    assert plans and plans[0].count("MapInArrow") == 1
