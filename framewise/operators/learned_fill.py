@@ -1,8 +1,8 @@
 """Filling gaps of a number column with an estimate learned from the row's other columns.
 
 The estimate is a linear regression with Huber's loss, so a few extreme values hardly
-move it.  Columns of all kinds are hashed into one sparse vector; a gap in one of them
-counts as a feature of its own, so every row gets an estimate.
+move it.  Values that aren't numbers are hashed into a fixed number of slots; a gap in a
+column counts as a feature of its own, so every row gets an estimate.
 """
 
 from __future__ import annotations
@@ -10,12 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewise.functions.columns import NUMERIC, as_text, col, dtype_of, is_missing, kind_of, present_double, require_columns, require_numeric
+from framewise.functions import regression
+from framewise.functions.columns import NUMERIC, as_text, col, dtype_of, kind_of, present_double, require_columns, require_numeric
 from framewise.sources.tables import staged
 
 #: With fewer present values than this, the estimate is their median.
@@ -33,15 +32,19 @@ class LearnedFill:
     error: DataFrame
 
 
-def _features(df: DataFrame, columns: Sequence[str]) -> tuple[list[Column], list[str]]:
-    """Hashable columns _f0, _f1, ... and a text for the gaps of each number."""
-    made = []
+def _finite(c: Column) -> Column:
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
+
+
+def _features(df: DataFrame, columns: Sequence[str]) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Numbers (NULL: a gap), and the slots of all other values, by new names."""
+    numbers, labels = {}, {}
     for i, c in enumerate(columns):
         if kind_of(dtype_of(df, c)) == NUMERIC:
-            made += [present_double(df, c).alias(f"_f{i}"), F.when(is_missing(df, c), F.lit("missing")).alias(f"_gap{i}")]
+            numbers[f"_f{i}"] = _finite(present_double(df, c))
         else:
-            made.append(F.coalesce(as_text(df, c), F.lit("")).alias(f"_f{i}"))
-    return made, [f"_f{i}" for i in range(len(columns))] + [f"_gap{i}" for i, c in enumerate(columns) if kind_of(dtype_of(df, c)) == NUMERIC]
+            labels[f"_f{i}"] = F.pmod(F.xxhash64(F.lit(i), F.coalesce(as_text(df, c), F.lit(""))), F.lit(HASHED_FEATURES)).cast("int")
+    return numbers, labels
 
 
 def fill_learned(df: DataFrame, target: str, columns: Sequence[str]) -> LearnedFill:
@@ -57,25 +60,24 @@ def fill_learned(df: DataFrame, target: str, columns: Sequence[str]) -> LearnedF
     require_numeric(df, [target])
     if target in columns or not columns:
         raise ValueError("the estimate needs other columns than the one it fills")
-    made, names = _features(df, columns)
+    numbers, labels = _features(df, columns)
+    made = [c.alias(name) for name, c in (numbers | labels).items()]
     value = present_double(df, target)
-    prepared = df.select(F.struct(*[col(c) for c in df.columns]).alias("_row"), value.alias("_value"), *made)
-    hashed = FeatureHasher(inputCols=names, outputCol="_features", numFeatures=HASHED_FEATURES).transform(prepared)
-    rows = staged(hashed.select("_row", "_value", "_features"), "features")
-    known = rows.where("_value is not null").withColumn("_held_out", F.pmod(F.xxhash64("_features", "_value"), F.lit(HELD_OUT)) == 0)
-    n, median = known.agg(F.count("_value"), F.percentile_approx("_value", 0.5, 100_000)).first()
-
-    def estimated(learn_from: DataFrame, apply_to: DataFrame) -> DataFrame:
-        if n < LEAST_ROWS:
-            return apply_to.withColumn("estimate", F.lit(median).cast("double"))
-        regression = LinearRegression(featuresCol="_features", labelCol="_value", predictionCol="estimate", loss="huber")
-        return regression.fit(learn_from.select("_features", "_value")).transform(apply_to)
-
-    tested = estimated(known.where("not _held_out"), known.where("_held_out"))
+    known = staged(df.select(_finite(value).alias("_value"), *made).where("_value is not null"), "features")
+    known = known.withColumn("_held_out", F.pmod(F.xxhash64(*known.columns), F.lit(HELD_OUT)) == 0)
+    n, quartiles = known.agg(F.count("_value"), F.percentile_approx("_value", [0.25, 0.5, 0.75], 100_000)).first()
+    median = quartiles[1] if n else None
+    if n < LEAST_ROWS:
+        tested = estimate = F.lit(median).cast("double")
+    else:
+        begun = regression.start(known, "_value", quartiles, list(numbers), list(labels))
+        first = regression.improved(begun, known.where("not _held_out"), "_value")
+        tested, estimate = first.estimate(), regression.improved(first, known, "_value").estimate()
     off = lambda guess: F.percentile_approx(F.abs(guess - F.col("_value")), 0.5, 10_000)
-    error = tested.agg(
-        F.count(F.lit(1)).alias("n_held_out"), off(F.col("estimate")).alias("median_error"), off(F.lit(median)).alias("median_error_of_median")
+    error = known.where("_held_out").agg(
+        F.count(F.lit(1)).alias("n_held_out"), off(tested).alias("median_error"), off(F.lit(median)).alias("median_error_of_median")
     )
-    filled = estimated(known, rows)
-    out = [F.coalesce("_value", "estimate").alias(c) if c == target else F.col("_row").getField(c).alias(c) for c in df.columns]
-    return LearnedFill(filled.select(*out, "estimate", F.col("_value").isNull().alias("filled")), error)
+    given = [col(c).alias(f"_c{i}") for i, c in enumerate(df.columns)]
+    rows = df.select(*given, value.alias("_value"), *made).withColumn("estimate", estimate)
+    out = [(F.coalesce("_value", "estimate") if c == target else F.col(f"_c{i}")).alias(c) for i, c in enumerate(df.columns)]
+    return LearnedFill(rows.select(*out, "estimate", F.col("_value").isNull().alias("filled")), error)

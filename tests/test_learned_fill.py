@@ -2,7 +2,10 @@
 
 import glob
 
+import numpy as np
 import pandas as pd
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 
 from framewise.operators.learned_fill import fill_learned
 from framewise.plans import rides
@@ -42,3 +45,35 @@ def test_few_or_no_values(spark):
     none = fill_learned(spark.createDataFrame([(1, None, 1.0, "a")], SCHEMA), "y", ["x", "kind"])
     assert none.rows.collect()[0].estimate is None
     assert fill_learned(spark.createDataFrame([], SCHEMA), "y", ["x"]).rows.count() == 0
+
+
+def test_learning_takes_few_passes(spark, small_dir, scratch):
+    context = spark.sparkContext
+    context.setJobGroup("few-passes", "fares estimated")
+    try:
+        rides.fares_estimated(spark, small_dir, scratch)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("few-passes")) < 80
+
+
+def test_estimates_have_the_least_huber_loss(spark):
+    draw = np.random.default_rng(5)
+    x, z = draw.normal(50, 9, 1_500), draw.exponential(3, 1_500)
+    y = 4 + 0.7 * x - 2 * z + draw.standard_t(2, 1_500)
+    df = spark.createDataFrame(pd.DataFrame({"y": y, "x": x, "z": z}))
+    vectors = VectorAssembler(inputCols=["x", "z"], outputCol="v").transform(df)
+    model = LinearRegression(featuresCol="v", labelCol="y", loss="huber", tol=1e-9).fit(vectors)
+    got = fill_learned(df, "y", ["x", "z"]).rows.toPandas()
+    expected = model.intercept + got[["x", "z"]].to_numpy() @ model.coefficients.toArray()
+    assert np.abs(got.estimate - expected).max() < 0.05
+
+
+def test_rows_alike_labels_only_and_infinite_numbers(spark):
+    alike = fill_learned(spark.createDataFrame([(i, 3.0, 0.1, "a") for i in range(150)] + [(150, None, 0.2, "a")], SCHEMA), "y", ["x", "kind"])
+    assert {round(r.estimate, 6) for r in alike.rows.collect()} == {3.0}
+    rows = [(i, float(i % 2), float("inf") if i % 5 == 0 else 1e300 if i == 7 else 1.0, "ab"[i % 2]) for i in range(200)] + [(200, None, None, "b")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    for columns in (["kind"], ["x", "kind"]):
+        got = {r.id: r.estimate for r in fill_learned(df, "y", columns).rows.collect()}
+        assert abs(got[200] - 1) < 0.01 and abs(got[4]) < 0.01
